@@ -42,18 +42,19 @@ STORE_SCHEMA = (
 )
 
 
-def calendar_snapshots(listings: DataFrame, keep_order: bool = False) -> DataFrame:
+def calendar_snapshots(listings: DataFrame, keep_order: bool = False, carry: tuple = ()) -> DataFrame:
     """One snapshot row per listing record with an id and a scrape date text.
 
     Repeated records and repeated keys are kept. With keep_order the input
-    order columns (source_file, record_no) are carried along for the merge.
+    order columns (source_file, record_no) are carried along for the merge,
+    and so are the columns named in carry.
     """
     avail = [to_int(f"availability_{n}").alias(f"availability_{n}") for n in AVAILABILITY_HORIZONS]
     rates = [
         unavailability_rate(F.col(f"availability_{n}"), n).alias(f"unavailability_rate_{n}_pct")
         for n in AVAILABILITY_HORIZONS
     ]
-    extra = list(INPUT_ORDER) if keep_order else []
+    extra = (list(INPUT_ORDER) if keep_order else []) + list(carry)
     return (
         listings.where(F.col("id").isNotNull() & F.col("calendar_last_scraped").isNotNull())
         .select(

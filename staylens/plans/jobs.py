@@ -10,9 +10,12 @@ cluster is shared storage every executor can reach.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import approximate, listing_reports, market_reports, quality, snapshots
-from staylens.sources import tables
+from staylens.plans import loads, refresh, storage
+from staylens.sources import csv_records, landing, tables
+from staylens.sources.store import VersionedTable, work_folder
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,3 +189,123 @@ def calendar_merge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_hash_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.calendar_hash_audit(_store(spark, tables_dir))
+
+
+def calendar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after the merge, written as a new copy next to the untouched input."""
+    return calendar_snapshot_refresh(spark, tables_dir)
+
+
+# --- raw exports and the landing folder -------------------------------------------------------
+
+
+def _export_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The landing folder the loaded exports came from."""
+    return landing.main_folder(_listings(spark, tables_dir), "source_file")
+
+
+def _drop_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The landing folder of the newest raw drop, whose lines are given."""
+    return landing.main_folder(tables.export_lines(spark, tables_dir), "path")
+
+
+def csv_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = tables.export_files(spark, tables_dir)
+    return landing.csv_file_inventory(files, _export_folder(spark, tables_dir))
+
+
+def unloaded_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = tables.export_files(spark, tables_dir)
+    return landing.unloaded_export_files(files, _listings(spark, tables_dir), _export_folder(spark, tables_dir))
+
+
+def csv_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.line_counts(tables.export_lines(spark, tables_dir))
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the first raw export file (by path) of the drop."""
+    lines = tables.export_lines(spark, tables_dir)
+    first = lines.agg(F.min("path").alias("p")).first()["p"]
+    return csv_records.parse_records(lines.where(F.col("path") == first)).drop("path")
+
+
+def listing_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = VersionedTable(spark, work_folder(spark, "listings"))
+    files = tables.export_files(spark, tables_dir)
+    lines = tables.export_lines(spark, tables_dir)
+    loaded, _ = loads.listing_export_load(spark, table, files, lines, _drop_folder(spark, tables_dir))
+    return loaded
+
+
+def load_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the drop's CSV files in name order into a listings table that already has rows."""
+    table = VersionedTable(spark, work_folder(spark, "listings"))
+    files = tables.export_files(spark, tables_dir)
+    lines = tables.export_lines(spark, tables_dir)
+    paths = loads.inventory_paths(files, _drop_folder(spark, tables_dir))
+    loaded, _ = loads.load_replace(spark, table, files, lines, paths)
+    return loaded
+
+
+# --- tables -----------------------------------------------------------------------------------
+
+
+def _adopted_store(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    """A versioned snapshot store whose first version is the given calendar_store table."""
+    store = VersionedTable(spark, work_folder(spark, "calendar_store"))
+    path = tables.table_path(tables_dir, tables.SNAPSHOTS)
+    store.adopt(path, spark.read.parquet(path).schema)
+    return store
+
+
+def ensure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.ensure_table(_adopted_store(spark, tables_dir), snapshots.STORE_SCHEMA)
+
+
+def truncate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.truncate_table(_adopted_store(spark, tables_dir))
+
+
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.scan_table(_listings(spark, tables_dir))
+
+
+def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = market_reports.neighbourhood_share(_listings(spark, tables_dir))
+    target = work_folder(spark, "neighbourhood_share_csv")
+    return storage.export_report_csv(report, target, order=[F.desc("nombre_logements"), "quartier"])
+
+
+def unavailability_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = market_reports.unavailability_by_room_type(_listings(spark, tables_dir))
+    target = work_folder(spark, "unavailability_by_room_type_csv")
+    storage.export_report_csv(
+        report, target, order=[F.asc_nulls_first("mois_scraping"), F.asc_nulls_first("room_type")]
+    ).collect()
+    return report
+
+
+def bucketed_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.bucketed_layout(spark, _listings(spark, tables_dir), work_folder(spark, "listings_bucketed"))
+
+
+def listing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records, written to their own table and read back."""
+    quarantined, _clean = quality.split_quarantine(_listings(spark, tables_dir))
+    table = VersionedTable(spark, work_folder(spark, "listing_quarantine"))
+    table.replace(quarantined)
+    return table.read()
+
+
+# --- the snapshot merge -------------------------------------------------------------------------
+
+
+def calendar_snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _adopted_store(spark, tables_dir)
+    refresh.calendar_snapshot_refresh(_listings(spark, tables_dir), store)
+    return store.read()
+
+
+def calendar_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.calendar_history_replay(_listings(spark, tables_dir), _adopted_store(spark, tables_dir))
