@@ -215,3 +215,29 @@ SELECT source_file, id, count(DISTINCT record_no)::BIGINT AS records
 FROM listing_exports WHERE id IS NOT NULL GROUP BY source_file, id
 HAVING count(DISTINCT record_no) > 1
 """
+
+
+def _validation_sql() -> str:
+    parts = []
+    for c in LISTING_COLUMNS:
+        if c in INPUT_ORDER:
+            continue
+        if c in _INTEGER_FIELDS:
+            rule = f"{c} IS NOT NULL AND {_sql_int(c)} IS NULL"
+        elif c == "calendar_last_scraped":
+            rule = f"{c} IS NOT NULL AND {_sql_date(c)} IS NULL"
+        elif c in _FLAG_FIELDS:
+            rule = f"{c} IS NOT NULL AND {c} NOT IN ('t', 'f')"
+        elif c == "instant_bookable":
+            known = ", ".join(f"'{v}'" for v in INSTANT_BOOKABLE_KNOWN)
+            rule = f"{c} IS NOT NULL AND lower({c}) NOT IN ({known})"
+        else:
+            rule = "false"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, "
+            f"count(*) FILTER (WHERE {rule})::BIGINT AS invalid_count FROM listing_exports"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LISTING_VALIDATION_REPORT_SQL = _validation_sql()

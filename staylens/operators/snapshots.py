@@ -200,26 +200,49 @@ CALENDAR_PAYLOAD_HASH_SQL = (
     f"SELECT *, sha256({_sql_payload_text()}) AS payload_hash FROM ({CALENDAR_SNAPSHOTS_SQL})\n"
 )
 
-CALENDAR_CHANGES_SQL = f"""
-WITH hashed AS (
-  SELECT source_file, record_no, id AS listing_id, calendar_last_scraped,
-         sha256({_sql_payload_text()}) AS payload_hash
-  FROM (SELECT source_file, record_no, id, calendar_last_scraped, room_type, property_type,
-               id AS listing_id,
-               {", ".join(f"{_sql_int(f'availability_{n}')} AS availability_{n}" for n in AVAILABILITY_HORIZONS)},
-               {", ".join(f"round_even(({n} - {_sql_int(f'availability_{n}')}) * 100.0 / {n}, 2) AS unavailability_rate_{n}_pct" for n in AVAILABILITY_HORIZONS)}
-        FROM listing_exports WHERE id IS NOT NULL AND calendar_last_scraped IS NOT NULL)
-), latest AS (
-  SELECT * FROM hashed
+_AVAILABILITY_SQL = ", ".join(
+    f"{_sql_int(f'availability_{n}')} AS availability_{n}" for n in AVAILABILITY_HORIZONS
+)
+_RATES_SQL = ", ".join(
+    f"round_even(({n} - {_sql_int(f'availability_{n}')}) * 100.0 / {n}, 2) AS unavailability_rate_{n}_pct"
+    for n in AVAILABILITY_HORIZONS
+)
+
+# Latest snapshot row (with its digest) per key, latest in input order.
+LATEST_SOURCE_ROWS_SQL = f"""
+SELECT {", ".join(STORE_COLUMNS)} FROM (
+  SELECT *, sha256({_sql_payload_text()}) AS payload_hash FROM (
+    SELECT source_file, record_no, id AS listing_id, calendar_last_scraped, room_type, property_type,
+           {_AVAILABILITY_SQL}, {_RATES_SQL}
+    FROM listing_exports WHERE id IS NOT NULL AND calendar_last_scraped IS NOT NULL)
   QUALIFY row_number() OVER (PARTITION BY listing_id, calendar_last_scraped
                              ORDER BY source_file DESC, record_no DESC) = 1
 )
+"""
+
+CALENDAR_CHANGES_SQL = f"""
 SELECT l.listing_id, l.calendar_last_scraped, l.payload_hash, c.payload_hash AS stored_payload_hash,
        CASE WHEN c.payload_hash IS NULL THEN 'inserted'
             WHEN c.payload_hash <> l.payload_hash THEN 'replaced' ELSE 'unchanged' END AS action
-FROM latest l LEFT JOIN calendar_store c USING (listing_id, calendar_last_scraped)
+FROM ({LATEST_SOURCE_ROWS_SQL}) l LEFT JOIN calendar_store c USING (listing_id, calendar_last_scraped)
+"""
+
+# The store after the merge: stored rows of keys the source does not carry,
+# plus the source's latest row of every key (an unchanged key's row is the
+# same either way).
+CALENDAR_UPSERT_SQL = f"""
+WITH latest AS ({LATEST_SOURCE_ROWS_SQL})
+SELECT {", ".join(STORE_COLUMNS)} FROM calendar_store c
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.listing_id = c.listing_id
+                  AND l.calendar_last_scraped = c.calendar_last_scraped)
+UNION ALL
+SELECT * FROM latest
 """
 
+ENSURE_TABLE_SQL = "SELECT * FROM calendar_store"
+
+TRUNCATE_TABLE_SQL = "SELECT count(*)::BIGINT AS deleted_count FROM calendar_store"
+
 CALENDAR_MERGE_STATS_SQL = f"""
 WITH changes AS ({CALENDAR_CHANGES_SQL})
 SELECT (SELECT count(*) FROM listing_exports)::BIGINT AS source_documents,

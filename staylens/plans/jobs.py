@@ -16,6 +16,7 @@ from staylens.operators import approximate, listing_reports, market_reports, qua
 from staylens.plans import loads, refresh, storage
 from staylens.sources import csv_records, landing, tables
 from staylens.sources.store import VersionedTable, work_folder
+from staylens.streaming import listing_streams
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,3 +310,48 @@ def calendar_snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def calendar_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.calendar_history_replay(_listings(spark, tables_dir), _adopted_store(spark, tables_dir))
+
+
+# --- streams over the listing records -----------------------------------------------------------
+
+
+def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = _listings(spark, tables_dir).schema
+    return listing_streams.listing_record_stream(
+        spark, tables_dir, schema, glob=f"{tables.LISTINGS}.parquet"
+    )
+
+
+def calendar_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _adopted_store(spark, tables_dir)
+    work = work_folder(spark, "calendar_stream")
+    counters = VersionedTable(spark, f"{work}/counters")
+    query = listing_streams.upsert_snapshot_stream(
+        _record_stream(spark, tables_dir), store, counters, f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return store.read()
+
+
+def _report_stream(spark: SparkSession, tables_dir: str, name: str, start) -> VersionedTable:
+    work = work_folder(spark, name)
+    table = VersionedTable(spark, f"{work}/report")
+    start(_record_stream(spark, tables_dir), table, f"{work}/checkpoint").awaitTermination()
+    return table
+
+
+def streaming_unavailability_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = _report_stream(
+        spark, tables_dir, "unavailability_stream", listing_streams.unavailability_by_room_type_stream
+    )
+    return table.read().orderBy(F.asc_nulls_first("mois_scraping"), F.asc_nulls_first("room_type"))
+
+
+def streaming_neighbourhood_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = _report_stream(spark, tables_dir, "neighbourhood_stream", listing_streams.neighbourhood_share_stream)
+    return table.read().orderBy(F.desc("nombre_logements"), "quartier")
+
+
+def streaming_large_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = _report_stream(spark, tables_dir, "large_hosts_stream", listing_streams.large_hosts_stream)
+    return table.read().orderBy(F.desc("annonces_dans_collection"), "host_id")

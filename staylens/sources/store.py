@@ -64,12 +64,14 @@ class VersionedTable:
         return sorted(rows, key=lambda r: r["version"])
 
     def exists(self) -> bool:
-        return any(r["kind"] == "replace" for r in self.log())
+        return bool(self.log())
 
     def _live(self) -> list:
+        # The latest replace and the appends after it; a table only ever
+        # appended to is all of its appends.
         entries = self.log()
-        last = max((i for i, r in enumerate(entries) if r["kind"] == "replace"), default=None)
-        return [] if last is None else entries[last:]
+        last = max((i for i, r in enumerate(entries) if r["kind"] == "replace"), default=0)
+        return entries[last:]
 
     def read(self) -> DataFrame:
         """The current table; raises FileNotFoundError when nothing was published."""
@@ -84,7 +86,7 @@ class VersionedTable:
         return out
 
     def committed_tokens(self) -> set:
-        return {r["token"] for r in self._live() if r["token"] is not None}
+        return {r["token"] for r in self.log() if r["token"] is not None}
 
     # --- writing -------------------------------------------------------------------------
 
@@ -109,10 +111,15 @@ class VersionedTable:
         writer.parquet(location)
         return location, int(obs.get.get("rows", 0))
 
-    def replace(self, df: DataFrame, partition_by: list | None = None) -> int:
-        """Publish df as the whole new table; returns the rows written."""
+    def replace(self, df: DataFrame, partition_by: list | None = None, token: str | None = None) -> int:
+        """Publish df as the whole new table; returns the rows written.
+
+        With a token already committed nothing is written (0 rows).
+        """
+        if token is not None and token in self.committed_tokens():
+            return 0
         location, rows = self._write(df, partition_by)
-        self._commit("replace", location, df.schema, None, rows)
+        self._commit("replace", location, df.schema, token, rows)
         return rows
 
     def append(self, df: DataFrame, token: str | None = None) -> int:
