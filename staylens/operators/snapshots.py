@@ -117,17 +117,21 @@ def calendar_changes(listings: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
-    """The store after upserting the changed rows: never deletes, one row per key.
-
-    Stored rows whose key changed are dropped by an anti join and the new
-    rows are appended; unchanged and untouched stored rows pass as they are.
+def apply_changes(store: DataFrame, changes: DataFrame, replace_unchanged: bool = False) -> DataFrame:
+    """The store after upserting source rows: never deletes, one row per key.
+
+    Stored rows of the upserted keys are dropped by an anti join and the
+    source rows appended; other stored rows pass as they are. By default only
+    inserted and replaced keys are upserted, so an unchanged key keeps its
+    stored row. With replace_unchanged every source key takes its source
+    row, which differs only where a stored row no longer matches its digest.
     """
-    changed = changes.where(F.col("action") != "unchanged").select(*STORE_COLUMNS)
+    upserted = changes if replace_unchanged else changes.where(F.col("action") != "unchanged")
+    upserted = upserted.select(*STORE_COLUMNS)
     kept = store.select(*STORE_COLUMNS).join(
-        changed.select(*SNAPSHOT_KEY), list(SNAPSHOT_KEY), "left_anti"
+        upserted.select(*SNAPSHOT_KEY), list(SNAPSHOT_KEY), "left_anti"
     )
-    return kept.unionByName(changed)
+    return kept.unionByName(upserted)
 
 
 def calendar_upsert(listings: DataFrame, store: DataFrame) -> DataFrame:
@@ -227,10 +231,9 @@ SELECT l.listing_id, l.calendar_last_scraped, l.payload_hash, c.payload_hash AS
 FROM ({LATEST_SOURCE_ROWS_SQL}) l LEFT JOIN calendar_store c USING (listing_id, calendar_last_scraped)
 """
 
-# The store after the merge: stored rows of keys the source does not carry,
-# plus the source's latest row of every key (an unchanged key's row is the
-# same either way).
-CALENDAR_UPSERT_SQL = f"""
+# The store after a refresh: stored rows of keys the source does not carry,
+# plus the source's latest row of every source key.
+CALENDAR_SNAPSHOT_REFRESH_SQL = f"""
 WITH latest AS ({LATEST_SOURCE_ROWS_SQL})
 SELECT {", ".join(STORE_COLUMNS)} FROM calendar_store c
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.listing_id = c.listing_id
@@ -239,6 +242,21 @@ UNION ALL
 SELECT * FROM latest
 """
 
+# The store after the upsert of changed keys only: an unchanged key keeps its
+# stored row.
+CALENDAR_UPSERT_SQL = f"""
+WITH latest AS ({LATEST_SOURCE_ROWS_SQL}),
+changed AS (
+  SELECT l.* FROM latest l LEFT JOIN calendar_store c USING (listing_id, calendar_last_scraped)
+  WHERE c.payload_hash IS NULL OR c.payload_hash <> l.payload_hash
+)
+SELECT {", ".join(STORE_COLUMNS)} FROM calendar_store c
+WHERE NOT EXISTS (SELECT 1 FROM changed l WHERE l.listing_id = c.listing_id
+                  AND l.calendar_last_scraped = c.calendar_last_scraped)
+UNION ALL
+SELECT * FROM changed
+"""
+
 ENSURE_TABLE_SQL = "SELECT * FROM calendar_store"
 
 TRUNCATE_TABLE_SQL = "SELECT count(*)::BIGINT AS deleted_count FROM calendar_store"

@@ -193,8 +193,11 @@ def calendar_hash_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store after the merge, written as a new copy next to the untouched input."""
-    return calendar_snapshot_refresh(spark, tables_dir)
+    """The store after upserting the changed keys, written as a new copy."""
+    store = _adopted_store(spark, tables_dir)
+    current = store.read()
+    store.replace(snapshots.calendar_upsert(_listings(spark, tables_dir), current))
+    return store.read()
 
 
 # --- raw exports and the landing folder -------------------------------------------------------

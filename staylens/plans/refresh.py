@@ -33,8 +33,9 @@ def calendar_snapshot_refresh(listings: DataFrame, store: VersionedTable) -> Dat
 
     The classified changes are checkpointed once (to the session's checkpoint
     directory) because both the merged table and the counters read them.
-    Nothing is written when no key is inserted or replaced, and an empty
-    listings table leaves the store untouched.
+    Every source key takes its source row, so a stored row that no longer
+    matches its own digest is repaired as well; an empty listings table
+    leaves the store untouched.
     """
     spark = listings.sparkSession
     if listings.isEmpty():
@@ -42,9 +43,7 @@ def calendar_snapshot_refresh(listings: DataFrame, store: VersionedTable) -> Dat
     current = store.read()
     changes = classify_changes(latest_source_rows(listings), current).checkpoint()
     stats = merge_stats(listings, changes).checkpoint()
-    counters = stats.first()
-    if counters["inserted"] + counters["replaced"] > 0:
-        store.replace(apply_changes(current, changes))
+    store.replace(apply_changes(current, changes, replace_unchanged=True))
     return stats
 
 
@@ -104,7 +103,5 @@ def calendar_history_replay(listings: DataFrame, store: VersionedTable) -> DataF
         .when(F.col("_stored") != F.col("payload_hash"), F.lit("replaced"))
         .otherwise(F.lit("unchanged")),
     )
-    final = apply_changes(current, latest.select(*STORE_COLUMNS, "action"))
-    if not latest.where(F.col("action") != "unchanged").isEmpty():
-        store.replace(final)
+    store.replace(apply_changes(current, latest.select(*STORE_COLUMNS, "action"), replace_unchanged=True))
     return spark.createDataFrame(report.collect(), report.schema)

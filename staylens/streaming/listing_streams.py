@@ -106,8 +106,8 @@ def upsert_snapshot_stream(
     """Keep `store` up to date from a stream of listing records.
 
     Each micro-batch keeps its latest row per key, compares digests with the
-    committed store, and publishes a new store version only when some key is
-    inserted or replaced. Its five counters are appended to `counters`
+    committed store to count inserted, replaced and unchanged keys, and
+    publishes the store with the batch's rows upserted. Its five counters are appended to `counters`
     under the same batch token, so replaying a batch after a stop applies
     nothing twice.
     """
@@ -122,8 +122,7 @@ def upsert_snapshot_stream(
         # Counters first, then the store: a replay after a stop between the
         # two recomputes the same changes from the same committed store.
         counters.append(stats, token=token)
-        if not changes.where(F.col("action") != "unchanged").isEmpty():
-            store.replace(apply_changes(current, changes), token=token)
+        store.replace(apply_changes(current, changes, replace_unchanged=True), token=token)
 
     return _start(records, handle, checkpoint, available_now, trigger_seconds)
 
