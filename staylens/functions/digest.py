@@ -37,8 +37,18 @@ SNAPSHOT_PAYLOAD_COLUMNS = tuple(sorted(SNAPSHOT_PAYLOAD_KINDS))
 
 
 def json_text(c: Column) -> Column:
-    """A string as a JSON string literal; null as null."""
-    return _strip_brackets(F.to_json(F.array(c.cast("string"))))
+    """A string as a JSON string literal; null as null.
+
+    Text without quotes, backslashes or control characters only needs its
+    quotes; the rest goes through Spark's JSON writer for the escapes.
+    """
+    c = c.cast("string")
+    plain = ~c.rlike('[\\u0000-\\u001f"\\\\]')
+    return (
+        F.when(c.isNull(), F.lit("null"))
+        .when(plain, F.concat(F.lit('"'), c, F.lit('"')))
+        .otherwise(_strip_brackets(F.to_json(F.array(c))))
+    )
 
 
 def _strip_brackets(wrapped: Column) -> Column:
@@ -55,14 +65,25 @@ def json_double(c: Column) -> Column:
     """A double as its shortest round-trip decimal with a fractional digit; null as null.
 
     Snapshot rates are two-decimal values; below 1e15 in magnitude they are
-    printed from their exact decimal form ('66.67', '100.0', '-40.0'), which
-    is the shortest text that reads back as the same double. Any other
-    double falls back to Java's shortest form, which agrees with Python's
-    between 1e-3 and 1e7.
+    printed from their whole number of hundredths ('66.67', '100.0',
+    '-40.0'), which is the shortest text that reads back as the same double.
+    This is plain integer arithmetic, no decimal cast and no regular
+    expression. Any other double falls back to Java's shortest form, which
+    agrees with Python's between 1e-3 and 1e7.
     """
-    two_places = (F.abs(c) < F.lit(1e15)) & (F.rint(c * 100) / 100.0 == c)
-    fixed = F.regexp_replace(c.cast("decimal(38,2)").cast("string"), "0+$", "")
-    fixed = F.when(fixed.endswith("."), F.concat(fixed, F.lit("0"))).otherwise(fixed)
+    h = F.rint(c * 100)
+    two_places = (F.abs(c) < F.lit(1e15)) & (h / 100.0 == c)
+    whole = F.abs(h.cast("long"))
+    cents = whole % 100
+    frac = F.when(cents % 10 == 0, (cents / 10).cast("int").cast("string")).otherwise(
+        F.lpad(cents.cast("string"), 2, "0")
+    )
+    fixed = F.concat(
+        F.when(h < 0, F.lit("-")).otherwise(F.lit("")),
+        F.call_function("div", whole, F.lit(100)).cast("string"),
+        F.lit("."),
+        frac,
+    )
     return F.when(c.isNull(), F.lit("null")).when(two_places, fixed).otherwise(c.cast("string"))
 
 

@@ -98,7 +98,7 @@ def unavailability_rate(available_days: str | Column, horizon: int) -> Column:
 
     The value is not clamped: more free days than the horizon gives a negative
     rate. The division runs on decimals, whose six guard digits decide every
-    half-way case exactly for these horizons.
+    half-way case exactly for these horizons, for any 64-bit count.
     """
     a = _col(available_days).cast("decimal(20,0)")
     n = F.lit(horizon).cast("decimal(20,0)")
