@@ -22,11 +22,48 @@ from staylens.operators.snapshots import (
     merge_stats,
     with_payload_hash,
 )
+from staylens.functions.parsing import scrape_month
 from staylens.sources.store import VersionedTable
 from staylens.sources.tables import INPUT_ORDER
 
 STATS_COLUMNS = ("source_documents", "calendar_documents", "inserted", "replaced", "unchanged")
 
+PART = "_scrape_month"
+
+
+def store_partition(c: str = "calendar_last_scraped"):
+    """Partition of a stored snapshot: its scrape month as 'YYYY-MM', or 'undated'."""
+    return F.coalesce(F.date_format(scrape_month(c), "yyyy-MM"), F.lit("undated"))
+
+
+def publish_upsert(store: VersionedTable, current: DataFrame, upserted: DataFrame, token: str | None = None) -> None:
+    """Publish the store with `upserted` rows replacing or adding their keys.
+
+    The store is laid out by scrape month. Only the months that receive rows
+    are rewritten: their current rows minus the upserted keys, plus the
+    upserted rows. Every other month keeps its folder. The first upsert of a
+    store that is not laid out yet rewrites it once. Nothing is written when
+    there is no row to upsert.
+    """
+    upserted = upserted.select(*STORE_COLUMNS)
+    touched = sorted(r[0] for r in upserted.select(store_partition().alias(PART)).distinct().collect())
+    if not touched:
+        return
+    mapping = store.parts()
+    if mapping is None:
+        merged = apply_changes(current, upserted.withColumn("action", F.lit("replaced")))
+        stored_parts = [r[0] for r in current.select(store_partition().alias(PART)).distinct().collect()]
+        parts = sorted(set(touched) | set(stored_parts))
+        store.replace_parts(merged.withColumn(PART, store_partition()), PART, parts, {}, token=token)
+        return
+    old = store.read_parts(touched)
+    rows = upserted
+    if old is not None:
+        rows = old.select(*STORE_COLUMNS).join(upserted.select(*SNAPSHOT_KEY), list(SNAPSHOT_KEY), "left_anti")
+        rows = rows.unionByName(upserted)
+    keep = {v: f for v, f in mapping.items() if v not in touched}
+    store.replace_parts(rows.withColumn(PART, store_partition()), PART, touched, keep, token=token)
+
 
 def calendar_snapshot_refresh(listings: DataFrame, store: VersionedTable) -> DataFrame:
     """Merge the listings' snapshots into `store`; returns the five counters as one row.
@@ -43,7 +80,7 @@ def calendar_snapshot_refresh(listings: DataFrame, store: VersionedTable) -> Dat
     current = store.read()
     changes = classify_changes(latest_source_rows(listings), current).checkpoint()
     stats = merge_stats(listings, changes).checkpoint()
-    store.replace(apply_changes(current, changes, replace_unchanged=True))
+    publish_upsert(store, current, changes)
     return stats
 
 
@@ -103,5 +140,5 @@ def calendar_history_replay(listings: DataFrame, store: VersionedTable) -> DataF
         .when(F.col("_stored") != F.col("payload_hash"), F.lit("replaced"))
         .otherwise(F.lit("unchanged")),
     )
-    store.replace(apply_changes(current, latest.select(*STORE_COLUMNS, "action"), replace_unchanged=True))
+    publish_upsert(store, current, latest)
     return spark.createDataFrame(report.collect(), report.schema)

@@ -10,6 +10,11 @@ write has finished. Readers take the latest 'replace' entry plus the
 an unreferenced folder that no reader looks at; running the same write
 again simply writes another folder. Nothing is deleted.
 
+A version may also be a set of partition folders ('parts' entries): a job
+that changes only some partitions writes just those and carries the folders
+of the others over from the previous version, so an upsert rewrites the
+months it touches instead of the whole table.
+
 Append entries may carry a token (a file path, a stream batch id); an append
 whose token is already committed is skipped, which makes re-running a load
 after a stop safe. The log assumes one writer at a time.
@@ -70,7 +75,7 @@ class VersionedTable:
         # The latest replace and the appends after it; a table only ever
         # appended to is all of its appends.
         entries = self.log()
-        last = max((i for i, r in enumerate(entries) if r["kind"] == "replace"), default=0)
+        last = max((i for i, r in enumerate(entries) if r["kind"] in ("replace", "parts")), default=0)
         return entries[last:]
 
     def read(self) -> DataFrame:
@@ -79,12 +84,35 @@ class VersionedTable:
         if not live:
             raise FileNotFoundError(self.root)
         schema = StructType.fromJson(json.loads(live[0]["schema_json"]))
-        frames = [self.spark.read.schema(schema).parquet(r["location"]) for r in live]
+        frames = [self.spark.read.schema(schema).parquet(*self._folders(r)) for r in live]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
 
+    @staticmethod
+    def _folders(entry) -> list:
+        if entry["kind"] == "parts":
+            folders = list(json.loads(entry["location"]).values())
+            return folders or [entry["location"]]
+        return [entry["location"]]
+
+    def parts(self) -> dict | None:
+        """partition value -> folder of the current version, or None if it is not partitioned."""
+        live = self._live()
+        if len(live) != 1 or live[0]["kind"] != "parts":
+            return None
+        return json.loads(live[0]["location"])
+
+    def read_parts(self, values: list) -> DataFrame | None:
+        """Rows of the current version in the given partitions (None when it has none of them)."""
+        mapping = self.parts() or {}
+        folders = [mapping[v] for v in values if v in mapping]
+        if not folders:
+            return None
+        schema = StructType.fromJson(json.loads(self._live()[0]["schema_json"]))
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def committed_tokens(self) -> set:
         return {r["token"] for r in self.log() if r["token"] is not None}
 
@@ -130,6 +158,25 @@ class VersionedTable:
         self._commit("append", location, df.schema, token, rows)
         return rows
 
+    def replace_parts(
+        self, df: DataFrame, part_col: str, touched: list, keep: dict, token: str | None = None
+    ) -> int:
+        """Publish a partitioned version: df holds the rows of the `touched` partitions
+        (part_col names each row's partition; values must be plain folder-safe text);
+        `keep` maps the untouched partitions to their existing folders."""
+        if token is not None and token in self.committed_tokens():
+            return 0
+        location = f"{self.root}/data-{uuid.uuid4().hex}"
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(
+            part_col
+        ).parquet(location)
+        mapping = dict(keep)
+        mapping.update({v: f"{location}/{part_col}={v}" for v in touched})
+        schema = df.drop(part_col).schema
+        self._commit("parts", json.dumps(mapping, sort_keys=True), schema, token, int(obs.get.get("rows", 0)))
+        return int(obs.get.get("rows", 0))
+
     def adopt(self, location: str, schema: StructType) -> None:
         """Register an existing Parquet location as the current version, without copying it."""
         self._commit("replace", location, schema, None, None)

@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.functions.parsing import AVAILABILITY_HORIZONS, half_even_div, hundredths, neighbourhood, percent, scrape_month
 from staylens.operators.market_reports import rate_columns
 from staylens.operators.positions import record_positions
-from staylens.operators.snapshots import apply_changes, classify_changes, latest_source_rows, merge_stats
+from staylens.operators.snapshots import classify_changes, latest_source_rows, merge_stats
 from staylens.plans.loads import LOADED_COLUMNS
+from staylens.plans.refresh import publish_upsert
 from staylens.sources.csv_records import parse_records
 from staylens.sources.landing import lines_of_text
 from staylens.sources.store import VersionedTable
@@ -122,7 +123,7 @@ def upsert_snapshot_stream(
         # Counters first, then the store: a replay after a stop between the
         # two recomputes the same changes from the same committed store.
         counters.append(stats, token=token)
-        store.replace(apply_changes(current, changes, replace_unchanged=True), token=token)
+        publish_upsert(store, current, changes, token=token)
 
     return _start(records, handle, checkpoint, available_now, trigger_seconds)
 
