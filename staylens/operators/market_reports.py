@@ -298,8 +298,12 @@ TOP_NEIGHBOURHOODS_BY_MONTH_SQL = (
 
 
 def delisted_listing_snapshots(listings: DataFrame, store: DataFrame) -> DataFrame:
-    """Stored snapshots whose listing_id matches no listing record id."""
-    ids = listings.where(F.col("id").isNotNull()).select(F.col("id").alias("listing_id"))
+    """Stored snapshots whose listing_id matches no listing record id.
+
+    Each listing appears once per export, so the ids are de-duplicated first;
+    the partial aggregation runs before the shuffle and shrinks it.
+    """
+    ids = listings.where(F.col("id").isNotNull()).select(F.col("id").alias("listing_id")).distinct()
     return store.join(ids, "listing_id", "left_anti")
 
 
