@@ -65,23 +65,45 @@ def publish_upsert(store: VersionedTable, current: DataFrame, upserted: DataFram
     store.replace_parts(rows.withColumn(PART, store_partition()), PART, touched, keep, token=token)
 
 
+def merge_into_store(
+    listings: DataFrame, store: VersionedTable, token: str | None = None, before_publish=None
+) -> DataFrame:
+    """Merge the listings' snapshots into `store`; returns the five counters as one row.
+
+    The source rows (latest per key) are checkpointed once to the session's
+    checkpoint directory, since the classification, the counters and the
+    upsert all read them. A key's month follows from its own scrape date, so
+    only the store months the source touches are read and compared; the
+    rest of the store is neither read nor rewritten. Every source key takes
+    its source row, which also repairs a stored row that no longer matches
+    its own digest. before_publish, if given, receives the counters before
+    the new store version is committed.
+    """
+    source = latest_source_rows(listings).checkpoint()
+    if store.parts() is None:
+        stored = store.read()
+    else:
+        touched = sorted(r[0] for r in source.select(store_partition().alias(PART)).distinct().collect())
+        stored = store.read_parts(touched)
+        if stored is None:
+            stored = listings.sparkSession.createDataFrame([], store.read().schema)
+    changes = classify_changes(source, stored).checkpoint()
+    stats = merge_stats(listings, changes).checkpoint()
+    if before_publish is not None:
+        before_publish(stats)
+    publish_upsert(store, stored, changes, token=token)
+    return stats
+
+
 def calendar_snapshot_refresh(listings: DataFrame, store: VersionedTable) -> DataFrame:
     """Merge the listings' snapshots into `store`; returns the five counters as one row.
 
-    The classified changes are checkpointed once (to the session's checkpoint
-    directory) because both the merged table and the counters read them.
-    Every source key takes its source row, so a stored row that no longer
-    matches its own digest is repaired as well; an empty listings table
-    leaves the store untouched.
+    An empty listings table leaves the store untouched.
     """
     spark = listings.sparkSession
     if listings.isEmpty():
         return spark.createDataFrame([(0, 0, 0, 0, 0)], ", ".join(f"{c} long" for c in STATS_COLUMNS))
-    current = store.read()
-    changes = classify_changes(latest_source_rows(listings), current).checkpoint()
-    stats = merge_stats(listings, changes).checkpoint()
-    publish_upsert(store, current, changes)
-    return stats
+    return merge_into_store(listings, store)
 
 
 def export_date(source_file: str = "source_file"):

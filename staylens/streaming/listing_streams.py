@@ -20,9 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.functions.parsing import AVAILABILITY_HORIZONS, half_even_div, hundredths, neighbourhood, percent, scrape_month
 from staylens.operators.market_reports import rate_columns
 from staylens.operators.positions import record_positions
-from staylens.operators.snapshots import classify_changes, latest_source_rows, merge_stats
 from staylens.plans.loads import LOADED_COLUMNS
-from staylens.plans.refresh import publish_upsert
+from staylens.plans.refresh import merge_into_store
 from staylens.sources.csv_records import parse_records
 from staylens.sources.landing import lines_of_text
 from staylens.sources.store import VersionedTable
@@ -106,24 +105,25 @@ def upsert_snapshot_stream(
 ) -> StreamingQuery:
     """Keep `store` up to date from a stream of listing records.
 
-    Each micro-batch keeps its latest row per key, compares digests with the
-    committed store to count inserted, replaced and unchanged keys, and
-    publishes the store with the batch's rows upserted. Its five counters are appended to `counters`
-    under the same batch token, so replaying a batch after a stop applies
-    nothing twice.
+    Each micro-batch is one merge_into_store: its latest row per key is
+    compared with the committed store months it touches and upserted there.
+    The batch's counters are committed first, then the store version, both
+    under the batch token: a batch replayed after a stop finds its tokens
+    and applies nothing twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         token = f"batch:{batch_id}"
         if token in store.committed_tokens():
             return
-        current = store.read()
-        changes = classify_changes(latest_source_rows(batch), current).checkpoint()
-        stats = merge_stats(batch, changes).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # Counters first, then the store: a replay after a stop between the
-        # two recomputes the same changes from the same committed store.
-        counters.append(stats, token=token)
-        publish_upsert(store, current, changes, token=token)
+        merge_into_store(
+            batch,
+            store,
+            token=token,
+            before_publish=lambda stats: counters.append(
+                stats.withColumn("batch_id", F.lit(batch_id).cast("long")), token=token
+            ),
+        )
 
     return _start(records, handle, checkpoint, available_now, trigger_seconds)
 

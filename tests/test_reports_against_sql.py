@@ -1,4 +1,4 @@
-"""Every report with a fixed answer against its DuckDB reference SQL.
+"""Every report with a fixed answer against the same question written in DuckDB SQL.
 
 Runs on sf0.01 and on the odd tables (nulls, repeated rows and keys).
 """
@@ -65,7 +65,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     tables_dir = data_dir(folder)
     got = normalise(getattr(jobs, name)(spark, tables_dir).collect())
     expected = normalise(duck(tables_dir).sql(CASES[name]).fetchall())
