@@ -263,6 +263,28 @@ FROM per_host HAVING count(*) > 0
 """
 
 
+def host_facets(listings: DataFrame, threshold: int = 100) -> tuple[DataFrame, DataFrame]:
+    """(large_hosts, large_host_share) from one host aggregate, computed once.
+
+    When both results are wanted, the per-host aggregate (one row per host)
+    is persisted so the listings are scanned and shuffled once; the share is
+    then a small aggregation over that aggregate.
+    """
+    per_host = host_listing_counts(listings).persist()
+    large = per_host.where(F.col("annonces_dans_collection") > threshold).orderBy(
+        F.desc("annonces_dans_collection"), "host_id"
+    )
+    share = (
+        per_host.agg(
+            F.count(F.lit(1)).alias("total_hotes"),
+            F.count_if(F.col("annonces_dans_collection") > threshold).alias("hotes_plus_100"),
+        )
+        .where(F.col("total_hotes") > 0)
+        .withColumn("pourcentage_hotes_plus_100", percent("hotes_plus_100", "total_hotes"))
+    )
+    return large, share
+
+
 def superhost_count(listings: DataFrame) -> DataFrame:
     """Distinct hosts with a listing flagged exactly 't'; no row when there are none."""
     return (

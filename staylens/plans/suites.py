@@ -3,8 +3,8 @@
 A suite runs several reports over the same listings, keeps every result as
 its own table under one run folder, and returns a text transcript: one line
 per result row (its JSON form), numbered within each report in the report's
-own order. The listings are cached once for the suite, since every report
-scans them.
+own order. Each report scans only the columns it needs, so the raw listings
+are not cached; reports that share an aggregate compute it once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ TRANSCRIPT_SCHEMA = "step int, report string, row_no long, line string"
 
 
 def listing_reports(listings: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The eleven listing reports, first record to superhost share, in order."""
+    """The eleven listing reports, first record to superhost share, in order.
+
+    The large-host list and share come from one shared host aggregate.
+    """
+    large, share = lr.host_facets(listings)
     return [
         ("first_listing", lr.first_listing(listings)),
         ("listing_count", lr.listing_count(listings)),
@@ -31,8 +35,8 @@ def listing_reports(listings: DataFrame) -> list[tuple[str, DataFrame]]:
         ("top_reviewed_listings", lr.top_reviewed_listings(listings)),
         ("distinct_hosts", lr.distinct_hosts(listings)),
         ("instant_bookable_share", lr.instant_bookable_share(listings)),
-        ("large_hosts", lr.large_hosts(listings)),
-        ("large_host_share", lr.large_host_share(listings)),
+        ("large_hosts", large),
+        ("large_host_share", share),
         ("superhost_count", lr.superhost_count(listings)),
         ("superhost_share", lr.superhost_share(listings)),
     ]
@@ -72,7 +76,7 @@ def run_suite(spark: SparkSession, reports: list[tuple[str, DataFrame]], folder:
 
 
 def listing_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listings = tables.listings(spark, tables_dir).cache()
+    listings = tables.listings(spark, tables_dir)
     return run_suite(spark, listing_reports(listings), work_folder(spark, "listing_report_suite"))
 
 
@@ -86,7 +90,7 @@ def _adopted_store(spark: SparkSession, tables_dir: str, folder: str) -> Version
 def market_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the listings' snapshots into the store, then run the market reports."""
     work = work_folder(spark, "market_report_suite")
-    listings = tables.listings(spark, tables_dir).cache()
+    listings = tables.listings(spark, tables_dir)
     store = _adopted_store(spark, tables_dir, f"{work}/calendar_store")
     refresh.calendar_snapshot_refresh(listings, store)
     return run_suite(spark, market_reports(listings, store.read()), f"{work}/reports")
@@ -101,11 +105,10 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = tables.export_files(spark, tables_dir)
     lines = tables.export_lines(spark, tables_dir)
     folder = landing.main_folder(lines, "path")
-    paths = loads.inventory_paths(files, folder)
-    log = [("list_exports", len(paths), folder)]
+    log = [("list_exports", landing.csv_file_inventory(files, folder).count(), folder)]
 
     listings_table = VersionedTable(spark, f"{work}/listings")
-    listings, loaded = loads.load_replace(spark, listings_table, files, lines, paths)
+    listings, loaded = loads.listing_export_load(spark, listings_table, files, lines, folder)
     log.append(("load_listings", loaded, listings_table.root))
 
     listing_transcript = run_suite(spark, listing_reports(listings), f"{work}/listing_reports")

@@ -71,6 +71,9 @@ def test_report_laws(spark, odd):
     share = lr.superhost_share(listings).first()
     assert share["total_hotes"] == hosts and share["hotes_superhost"] == lr.superhost_count(listings).first()[0]
     assert lr.large_host_share(listings).first()["hotes_plus_100"] == lr.large_hosts(listings).count()
+    large, share_of_large = lr.host_facets(listings)
+    assert large.collect() == lr.large_hosts(listings).collect()
+    assert share_of_large.collect() == lr.large_host_share(listings).collect()
     med = mr.median_reviews(listings).first()["nombre_logements"]
     assert sum(r["nombre_logements"] for r in mr.median_reviews_by_host_category(listings).collect()) == med
 
