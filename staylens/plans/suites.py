@@ -9,11 +9,12 @@ are not cached; reports that share an aggregate compute it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import listing_reports as lr
 from staylens.operators import market_reports as mr
+from staylens.operators.positions import ordered_offsets
 from staylens.plans import loads, refresh, storage
 from staylens.sources import landing, tables
 from staylens.sources.store import VersionedTable, work_folder
@@ -61,11 +62,12 @@ def run_suite(spark: SparkSession, reports: list[tuple[str, DataFrame]], folder:
         # A sorted report keeps its order through the increasing id.
         table.replace(df.withColumn("_seq", F.monotonically_increasing_id()))
         written = table.read()
+        numbers = ordered_offsets(written.select("_seq", F.lit(1).alias("_one")), "_seq", "_one", "_before")
         parts.append(
-            written.select(
+            written.join(numbers, "_seq").select(
                 F.lit(step).alias("step"),
                 F.lit(name).alias("report"),
-                F.row_number().over(Window.orderBy("_seq")).cast("long").alias("row_no"),
+                (F.col("_before") + 1).alias("row_no"),
                 F.to_json(F.struct(*[c for c in written.columns if c != "_seq"])).alias("line"),
             )
         )
