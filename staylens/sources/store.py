@@ -84,11 +84,9 @@ class VersionedTable:
         if not live:
             raise FileNotFoundError(self.root)
         schema = StructType.fromJson(json.loads(live[0]["schema_json"]))
-        frames = [self.spark.read.schema(schema).parquet(*self._folders(r)) for r in live]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        # One scan over every live folder, however many appends there were.
+        folders = [f for r in live for f in self._folders(r)]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     @staticmethod
     def _folders(entry) -> list:
