@@ -100,6 +100,7 @@ def listing_validation_report(listings: DataFrame) -> DataFrame:
     return wide.select(F.inline(entries))
 
 
+# Reasons for setting a record aside, in the order the rules are checked.
 REASONS = ("missing_id", "missing_date", "bad_date", "bad_availability", "bad_reviews")
 
 
