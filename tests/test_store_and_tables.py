@@ -81,3 +81,24 @@ def test_bucketed_layout_joins_without_shuffle(spark, sf001):
         assert joined.count() > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_monthly_ranking_on_co_bucketed_tables_needs_no_join_shuffle(spark, sf001):
+    from staylens.operators import market_reports as mr
+
+    listings = spark.read.parquet(f"{sf001}/listing_exports.parquet")
+    store = spark.read.parquet(f"{sf001}/calendar_store.parquet")
+    bl = storage.bucketed_layout(spark, listings, work_folder(spark, "bucket_listings"), buckets=8)
+    bs = storage.bucketed_layout(spark, store, work_folder(spark, "bucket_store"), buckets=8, key="listing_id")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = mr.top_neighbourhoods_by_month(bl, bs)
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        join_part = plan[plan.index("SortMergeJoin"):]
+        # The only exchanges left are above the join (month groups and the final sort).
+        assert "Exchange hashpartitioning(listing_id" not in join_part
+        assert "Exchange hashpartitioning(id" not in join_part
+        assert ranked.collect() == mr.top_neighbourhoods_by_month(listings, store).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
