@@ -57,16 +57,25 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        # The writer's own view of the log: read once, then extended by its
+        # own commits, so a long stream does not re-read every entry per batch.
+        self._entries: list | None = None
 
     # --- reading -------------------------------------------------------------------------
 
     def log(self) -> list:
-        """Committed entries, oldest first (a handful of rows, read on the driver)."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r["version"])
+        """Committed entries, oldest first (one small row per commit, read on the driver)."""
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return list(self._entries)
+
+    def refresh_log(self) -> None:
+        """Forget the cached log, so the next read sees commits of other writers."""
+        self._entries = None
 
     def exists(self) -> bool:
         return bool(self.log())
@@ -119,12 +128,11 @@ class VersionedTable:
     def _commit(self, kind: str, location: str, schema: StructType, token: str | None, rows: int | None) -> int:
         entries = self.log()
         version = (entries[-1]["version"] + 1) if entries else 1
-        entry = self.spark.createDataFrame(
-            [(version, kind, location, schema.json(), token, rows,
-              _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            _LOG_SCHEMA,
-        )
+        values = (version, kind, location, schema.json(), token, rows,
+                  _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+        entry = self.spark.createDataFrame([values], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._entries = entries + [dict(zip(entry.columns, values))]
         return version
 
     def _write(self, df: DataFrame, partition_by: list | None = None) -> tuple[str, int]:
