@@ -11,10 +11,10 @@ suite runs both and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import INSTANT_BOOKABLE_TRUE, percent, to_int32
+from staylens.functions.parsing import INSTANT_BOOKABLE_TRUE, neighbourhood, percent, to_int32
 from staylens.operators.positions import attach_row_ids
 from staylens.sources.tables import INPUT_ORDER
 
@@ -285,6 +285,42 @@ def host_facets(listings: DataFrame, threshold: int = 100) -> tuple[DataFrame, D
     return large, share
 
 
+def host_portfolio_by_neighbourhood(listings: DataFrame, threshold: int = 100) -> DataFrame:
+    """Where the large hosts' listings sit: per host above `threshold` and neighbourhood.
+
+    Columns: host_id, quartier, nombre_logements (the host's listings there),
+    annonces_hote (all the host's listings) and pourcentage_portefeuille (the
+    neighbourhood's share of the host's listings). The per-host total is a
+    window over at most one row per neighbourhood of each host.
+    """
+    per = (
+        with_host(listings)
+        .groupBy("host_id", neighbourhood().alias("quartier"))
+        .agg(F.count(F.lit(1)).alias("nombre_logements"))
+    )
+    total = F.sum("nombre_logements").over(Window.partitionBy("host_id"))
+    return (
+        per.withColumn("annonces_hote", total.cast("long"))
+        .where(F.col("annonces_hote") > threshold)
+        .withColumn("pourcentage_portefeuille", percent("nombre_logements", "annonces_hote"))
+        .orderBy(F.desc("annonces_hote"), "host_id", F.desc("nombre_logements"), "quartier")
+    )
+
+
+HOST_PORTFOLIO_BY_NEIGHBOURHOOD_SQL = """
+WITH per AS (
+  SELECT host_id, coalesce(neighbourhood_cleansed, 'inconnu') AS quartier, count(*) AS n
+  FROM listing_exports WHERE host_id IS NOT NULL AND host_id <> '' GROUP BY 1, 2
+), totals AS (
+  SELECT *, sum(n) OVER (PARTITION BY host_id) AS t FROM per
+)
+SELECT host_id, quartier, n::BIGINT AS nombre_logements, t::BIGINT AS annonces_hote,
+       round_even(100.0 * n / t, 2) AS pourcentage_portefeuille
+FROM totals WHERE t > 100
+ORDER BY annonces_hote DESC, host_id, nombre_logements DESC, quartier
+"""
+
+
 def superhost_count(listings: DataFrame) -> DataFrame:
     """Distinct hosts with a listing flagged exactly 't'; no row when there are none."""
     return (

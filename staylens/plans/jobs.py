@@ -78,6 +78,10 @@ def host_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_reports.host_listing_count_report(_listings(spark, tables_dir))
 
 
+def host_portfolio_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_reports.host_portfolio_by_neighbourhood(_listings(spark, tables_dir))
+
+
 def superhost_flag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_reports.superhost_flag_conflicts(_listings(spark, tables_dir))
 

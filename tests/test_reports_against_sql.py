@@ -29,6 +29,7 @@ CASES = {
     "superhost_share": lr.SUPERHOST_SHARE_SQL,
     "host_listing_counts": lr.HOST_LISTING_COUNTS_SQL,
     "superhost_flag_conflicts": lr.SUPERHOST_FLAG_CONFLICTS_SQL,
+    "host_portfolio_by_neighbourhood": lr.HOST_PORTFOLIO_BY_NEIGHBOURHOOD_SQL,
     "unavailability_by_room_type": mr.UNAVAILABILITY_BY_ROOM_TYPE_SQL,
     "unavailability_by_property_type": mr.UNAVAILABILITY_BY_PROPERTY_TYPE_SQL,
     "median_reviews": mr.MEDIAN_REVIEWS_SQL,
