@@ -313,23 +313,31 @@ WHERE NOT EXISTS (SELECT 1 FROM listing_exports l WHERE l.id = c.listing_id)
 """
 
 
-def top_reviewed_per_neighbourhood(listings: DataFrame, k: int = 3) -> DataFrame:
-    """The k most-reviewed listings of each neighbourhood, ties to the earlier record.
+def _rank_order() -> list:
+    return [F.desc("number_of_reviews_int"), *[F.col(c).asc() for c in INPUT_ORDER]]
+
+
+def most_reviewed_per_neighbourhood(listings: DataFrame, k: int = 3) -> DataFrame:
+    """Per neighbourhood, the k most-reviewed records with their rank, ties to the earlier record.
 
     The rank filter right after row_number lets Spark cut each partition to
     its local top k per neighbourhood before the shuffle (WindowGroupLimit),
     so a neighbourhood holding most listings does not send them all to one
     task.
     """
-    rank_order = [F.desc("number_of_reviews_int"), *[F.col(c).asc() for c in INPUT_ORDER]]
-    ranked = (
+    return (
         review_count_or_zero(listings)
         .select(*INPUT_ORDER, "id", "number_of_reviews_int", neighbourhood().alias("quartier"))
-        .withColumn("rang", F.row_number().over(Window.partitionBy("quartier").orderBy(*rank_order)))
+        .withColumn("rang", F.row_number().over(Window.partitionBy("quartier").orderBy(*_rank_order())))
         .where(F.col("rang") <= k)
     )
+
+
+def top_reviewed_per_neighbourhood(listings: DataFrame, k: int = 3) -> DataFrame:
+    """The k most-reviewed listings of each neighbourhood, with their input position."""
+    ranked = most_reviewed_per_neighbourhood(listings, k)
     return (
-        attach_row_ids(ranked, listings, rank_order)
+        attach_row_ids(ranked, listings, _rank_order())
         .select("quartier", F.col("rang").cast("long").alias("rang"), "_row_id", "id", "number_of_reviews_int")
         .orderBy("quartier", "rang")
     )

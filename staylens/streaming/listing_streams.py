@@ -71,7 +71,7 @@ def load_export_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(lines_of_text(batch)).withColumnRenamed("path", "source_file")
+        parsed = parse_records(lines_of_text(batch)).withColumnRenamed("path", "source_file").checkpoint()
         positions = record_positions(parsed).select(
             "source_file", "record_no", (F.col("first_row_id") + F.lit(batch_id * BATCH_SPAN)).alias("_row_id")
         )

@@ -104,7 +104,7 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
 def test_top_reviewed_per_neighbourhood_limits_before_the_shuffle(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        df = mr.top_reviewed_per_neighbourhood(tables.listings(spark, sf001))
+        df = mr.most_reviewed_per_neighbourhood(tables.listings(spark, sf001))
         plan = _plan(df)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
