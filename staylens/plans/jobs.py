@@ -286,7 +286,9 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unavailability_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    report = market_reports.unavailability_by_room_type(_listings(spark, tables_dir))
+    # The report is small; materialise it so the file and the returned rows agree
+    # and the listings are not aggregated twice.
+    report = market_reports.unavailability_by_room_type(_listings(spark, tables_dir)).checkpoint()
     target = work_folder(spark, "unavailability_by_room_type_csv")
     storage.export_report_csv(
         report, target, order=[F.asc_nulls_first("mois_scraping"), F.asc_nulls_first("room_type")]
