@@ -92,8 +92,9 @@ def review_count_or_zero(listings: DataFrame) -> DataFrame:
 def top_reviewed_listings(listings: DataFrame, k: int = 5) -> DataFrame:
     """The k listings with the most reviews; ties go to the earlier record.
 
-    The top k are picked by one bounded sort (TakeOrderedAndProject); input
-    positions are computed for the whole table but joined to k rows only.
+    The top k are picked by one bounded sort (TakeOrderedAndProject) and
+    kept as a k-row local relation; their input positions come from per-file
+    and per-block counts plus the few blocks that hold them.
     """
     rank_order = [F.desc("number_of_reviews_int"), *_input_order()]
     top = (
@@ -103,7 +104,7 @@ def top_reviewed_listings(listings: DataFrame, k: int = 5) -> DataFrame:
         .limit(k)
     )
     return (
-        attach_row_ids(top, listings, rank_order)
+        attach_row_ids(top, listings, rank_order, max_rows=k)
         .select("_row_id", "id", "name", "listing_url", "number_of_reviews", "number_of_reviews_int")
         .orderBy(F.desc("number_of_reviews_int"), "_row_id")
     )

@@ -109,3 +109,17 @@ def test_top_reviewed_per_neighbourhood_limits_before_the_shuffle(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_ordered_offsets_over_ranges_equals_one_window(spark, monkeypatch):
+    from staylens.operators import positions
+
+    # Made-up per-file totals; force the range-partitioned path.
+    totals = spark.createDataFrame([(f"f{i:04d}", (i * 7) % 13 + 1) for i in range(500)], "k string, n long")
+    monkeypatch.setattr(positions, "SINGLE_TASK_KEYS", 10)
+    ranged = {r["k"]: r["o"] for r in positions.ordered_offsets(totals, "k", "n", "o").collect()}
+    running, expected = 0, {}
+    for k, n in sorted((r["k"], r["n"]) for r in totals.collect()):
+        expected[k] = running
+        running += n
+    assert ranged == expected
