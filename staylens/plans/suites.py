@@ -19,6 +19,7 @@ from staylens.plans import loads, refresh, storage
 from staylens.sources import landing, tables
 from staylens.sources.store import VersionedTable, work_folder
 
+
 def listing_reports(listings: DataFrame) -> list[tuple[str, DataFrame]]:
     """The eleven listing reports, first record to superhost share, in order.
 
