@@ -75,3 +75,30 @@ def test_stream_upsert_and_reports_equal_batch_across_a_restart(spark, sf001):
         map(tuple, mr.unavailability_by_room_type(listings).collect()), key=str
     )
     assert sorted(map(tuple, hosts.read().collect())) == sorted(map(tuple, lr.large_hosts(listings).collect()))
+
+
+def test_replayed_batches_apply_nothing_twice(spark, odd):
+    listings = tables.listings(spark, odd)
+    files = sorted(r[0] for r in listings.select("source_file").distinct().collect())[:3]
+    work = work_folder(spark, "stream_replay")
+    landing = f"{work}/landing"
+    _land_by_file(spark, listings, landing, files)
+
+    def records():
+        return listing_streams.listing_record_stream(
+            spark, landing, listings.schema, glob="*.parquet", files_per_batch=1
+        )
+
+    store = _copy_store(spark, odd, f"{work}/store")
+    counters = VersionedTable(spark, f"{work}/counters")
+    listing_streams.upsert_snapshot_stream(records(), store, counters, f"{work}/ck_first").awaitTermination()
+    stored = sorted(map(tuple, store.read().collect()), key=str)
+    counted = sorted(map(tuple, counters.read().collect()), key=str)
+    versions = len(store.log())
+
+    # A lost checkpoint replays batches 0, 1, 2 against the same store and counters.
+    listing_streams.upsert_snapshot_stream(records(), store, counters, f"{work}/ck_lost").awaitTermination()
+    assert len(store.log()) == versions
+    assert sorted(map(tuple, store.read().collect()), key=str) == stored
+    assert sorted(map(tuple, counters.read().collect()), key=str) == counted
+    assert counters.read().count() == len(files)
