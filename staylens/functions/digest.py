@@ -68,8 +68,10 @@ def json_double(c: Column) -> Column:
     printed from their whole number of hundredths ('66.67', '100.0',
     '-40.0'), which is the shortest text that reads back as the same double.
     This is plain integer arithmetic, no decimal cast and no regular
-    expression. Any other double falls back to Java's shortest form, which
-    agrees with Python's between 1e-3 and 1e7.
+    expression. Whole values from 1e15 up to 1e16 print as plain integers
+    with '.0'; beyond that Java's shortest digits are written with Python's
+    exponent layout ('1e+17', '-3.07e+18'). Any other double falls back to
+    Java's shortest form, which agrees with Python's between 1e-3 and 1e7.
     """
     h = F.rint(c * 100)
     two_places = (F.abs(c) < F.lit(1e15)) & (h / 100.0 == c)
@@ -84,7 +86,20 @@ def json_double(c: Column) -> Column:
         F.lit("."),
         frac,
     )
-    return F.when(c.isNull(), F.lit("null")).when(two_places, fixed).otherwise(c.cast("string"))
+    plain_whole = F.concat(c.cast("decimal(20,0)").cast("string"), F.lit(".0"))
+    java = c.cast("string")
+    exponent = F.regexp_replace(
+        F.regexp_replace(java, r"\.0E", "E"), r"E(-?)([0-9])$", "E$10$2"
+    )
+    python_exponent = F.regexp_replace(F.regexp_replace(exponent, "E-", "e-"), "E", "e+")
+    big = F.abs(c) >= F.lit(1e15)
+    return (
+        F.when(c.isNull(), F.lit("null"))
+        .when(two_places, fixed)
+        .when(big & (F.abs(c) < F.lit(1e16)) & (F.rint(c) == c), plain_whole)
+        .when(big & java.contains("E"), python_exponent)
+        .otherwise(java)
+    )
 
 
 def _value(name: str, kind: str) -> Column:
