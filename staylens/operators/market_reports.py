@@ -297,6 +297,75 @@ TOP_NEIGHBOURHOODS_BY_MONTH_SQL = (
 )
 
 
+def neighbourhood_month_host_concentration(listings: DataFrame, threshold: int = 100) -> DataFrame:
+    """Per scrape month and neighbourhood, the share of listings held by large hosts.
+
+    A host is large in a month when it has more than `threshold` listing
+    records scraped that month, so concentration is followed over time with
+    each host's size at that time. Columns: mois_scraping (null for records
+    without a valid scrape date), quartier, nombre_annonces (all records,
+    hostless ones included), nombre_grands_hotes, annonces_grands_hotes and
+    pourcentage_grands_hotes.
+
+    The records are first reduced to one row per (month, neighbourhood, host)
+    with a partial aggregation before the shuffle, so a host holding a large
+    part of all rows adds one row per neighbourhood, not its records. The
+    host's monthly total is a window over those few rows per host and month.
+    """
+    host = F.when(F.col("host_id").isNotNull() & (F.col("host_id") != ""), F.col("host_id"))
+    per = (
+        listings.select(
+            scrape_month("calendar_last_scraped").alias("mois_scraping"),
+            neighbourhood().alias("quartier"),
+            host.alias("hote"),
+        )
+        .groupBy("mois_scraping", "quartier", "hote")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    host_month = F.sum("n").over(Window.partitionBy("mois_scraping", "hote"))
+    large = F.col("hote").isNotNull() & (host_month > threshold)
+    flagged = per.withColumn("grand", large)
+    return (
+        flagged.groupBy("mois_scraping", "quartier")
+        .agg(
+            F.sum("n").cast("long").alias("nombre_annonces"),
+            F.count_if("grand").alias("nombre_grands_hotes"),
+            F.coalesce(F.sum(F.when(F.col("grand"), F.col("n"))), F.lit(0))
+            .cast("long")
+            .alias("annonces_grands_hotes"),
+        )
+        .withColumn("pourcentage_grands_hotes", percent("annonces_grands_hotes", "nombre_annonces"))
+        .orderBy(F.asc_nulls_first("mois_scraping"), "quartier")
+    )
+
+
+def neighbourhood_month_host_concentration_sql(threshold: int = 100) -> str:
+    """The large-host share per scrape month and neighbourhood, as DuckDB SQL."""
+    return f"""
+WITH per AS (
+  SELECT {_sql_month('calendar_last_scraped')} AS mois_scraping,
+         coalesce(neighbourhood_cleansed, 'inconnu') AS quartier,
+         CASE WHEN host_id IS NOT NULL AND host_id <> '' THEN host_id END AS hote,
+         count(*) AS n
+  FROM listing_exports GROUP BY 1, 2, 3
+), flagged AS (
+  SELECT *, hote IS NOT NULL
+            AND sum(n) OVER (PARTITION BY mois_scraping, hote) > {threshold} AS grand
+  FROM per
+)
+SELECT mois_scraping, quartier, sum(n)::BIGINT AS nombre_annonces,
+       count(*) FILTER (WHERE grand)::BIGINT AS nombre_grands_hotes,
+       coalesce(sum(n) FILTER (WHERE grand), 0)::BIGINT AS annonces_grands_hotes,
+       round_even(100.0 * coalesce(sum(n) FILTER (WHERE grand), 0) / sum(n), 2)
+         AS pourcentage_grands_hotes
+FROM flagged GROUP BY mois_scraping, quartier
+ORDER BY mois_scraping ASC NULLS FIRST, quartier
+"""
+
+
+NEIGHBOURHOOD_MONTH_HOST_CONCENTRATION_SQL = neighbourhood_month_host_concentration_sql(100)
+
+
 def delisted_listing_snapshots(listings: DataFrame, store: DataFrame) -> DataFrame:
     """Stored snapshots whose listing_id matches no listing record id.
 

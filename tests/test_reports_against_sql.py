@@ -12,7 +12,7 @@ from staylens.operators import market_reports as mr
 from staylens.operators import quality as q
 from staylens.operators import snapshots as s
 from staylens.plans import jobs, storage
-from staylens.sources import csv_records, landing
+from staylens.sources import csv_records, landing, tables
 from tests.conftest import data_dir, duck, normalise
 
 CASES = {
@@ -30,6 +30,7 @@ CASES = {
     "host_listing_counts": lr.HOST_LISTING_COUNTS_SQL,
     "superhost_flag_conflicts": lr.SUPERHOST_FLAG_CONFLICTS_SQL,
     "host_portfolio_by_neighbourhood": lr.HOST_PORTFOLIO_BY_NEIGHBOURHOOD_SQL,
+    "neighbourhood_month_host_concentration": mr.NEIGHBOURHOOD_MONTH_HOST_CONCENTRATION_SQL,
     "unavailability_by_room_type": mr.UNAVAILABILITY_BY_ROOM_TYPE_SQL,
     "unavailability_by_property_type": mr.UNAVAILABILITY_BY_PROPERTY_TYPE_SQL,
     "median_reviews": mr.MEDIAN_REVIEWS_SQL,
@@ -71,3 +72,16 @@ def test_matches_duckdb_sql(spark, name, folder):
     got = normalise(getattr(jobs, name)(spark, tables_dir).collect())
     expected = normalise(duck(tables_dir).sql(CASES[name]).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("threshold", [0, 1, 3])
+def test_host_concentration_with_low_thresholds(spark, folder, threshold):
+    """Low thresholds make many hosts large, so the large-host path is exercised."""
+    tables_dir = data_dir(folder)
+    listings = tables.listings(spark, tables_dir)
+    got = normalise(mr.neighbourhood_month_host_concentration(listings, threshold).collect())
+    sql = mr.neighbourhood_month_host_concentration_sql(threshold)
+    expected = normalise(duck(tables_dir).sql(sql).fetchall())
+    assert got == expected
+    assert any(r[3] > 0 for r in got)
