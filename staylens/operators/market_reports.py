@@ -366,6 +366,62 @@ ORDER BY mois_scraping ASC NULLS FIRST, quartier
 NEIGHBOURHOOD_MONTH_HOST_CONCENTRATION_SQL = neighbourhood_month_host_concentration_sql(100)
 
 
+def _whole_hundredths(c: str):
+    """A two-decimal percentage as a whole number of hundredths, for exact differences."""
+    return F.round(F.col(c) * 100).cast("long")
+
+
+def host_concentration_trend(listings: DataFrame, threshold: int = 100) -> DataFrame:
+    """Per neighbourhood and scrape month, the change in the large-host share.
+
+    Builds on neighbourhood_month_host_concentration: each dated row gets the
+    neighbourhood's previous scrape month present in the data (mois_precedent),
+    that month's share (pourcentage_precedent) and the change in percentage
+    points (variation_points, exact to the hundredth; null for a
+    neighbourhood's first month). Records without a valid scrape date are left
+    out. The window runs over the aggregated rows, one per month of each
+    neighbourhood.
+    """
+    shares = neighbourhood_month_host_concentration(listings, threshold).where(
+        F.col("mois_scraping").isNotNull()
+    )
+    by_month = Window.partitionBy("quartier").orderBy("mois_scraping")
+    return (
+        shares.select(
+            "quartier",
+            "mois_scraping",
+            "pourcentage_grands_hotes",
+            F.lag("mois_scraping").over(by_month).alias("mois_precedent"),
+            F.lag("pourcentage_grands_hotes").over(by_month).alias("pourcentage_precedent"),
+        )
+        .withColumn(
+            "variation_points",
+            (_whole_hundredths("pourcentage_grands_hotes") - _whole_hundredths("pourcentage_precedent"))
+            / F.lit(100.0),
+        )
+        .orderBy("quartier", "mois_scraping")
+    )
+
+
+def host_concentration_trend_sql(threshold: int = 100) -> str:
+    """The change in the large-host share between a neighbourhood's months, as DuckDB SQL."""
+    return f"""
+WITH shares AS ({neighbourhood_month_host_concentration_sql(threshold)}), dated AS (
+  SELECT quartier, mois_scraping, pourcentage_grands_hotes,
+         lag(mois_scraping) OVER w AS mois_precedent,
+         lag(pourcentage_grands_hotes) OVER w AS pourcentage_precedent
+  FROM shares WHERE mois_scraping IS NOT NULL
+  WINDOW w AS (PARTITION BY quartier ORDER BY mois_scraping)
+)
+SELECT *, (round(pourcentage_grands_hotes * 100)::BIGINT
+           - round(pourcentage_precedent * 100)::BIGINT) / 100.0 AS variation_points
+FROM dated ORDER BY quartier, mois_scraping
+"""
+
+
+HOST_CONCENTRATION_TREND_SQL = host_concentration_trend_sql(100)
+
+
 def delisted_listing_snapshots(listings: DataFrame, store: DataFrame) -> DataFrame:
     """Stored snapshots whose listing_id matches no listing record id.
 

@@ -127,6 +127,10 @@ def neighbourhood_month_host_concentration(spark: SparkSession, tables_dir: str)
     return market_reports.neighbourhood_month_host_concentration(_listings(spark, tables_dir))
 
 
+def host_concentration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market_reports.host_concentration_trend(_listings(spark, tables_dir))
+
+
 def delisted_listing_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_reports.delisted_listing_snapshots(_listings(spark, tables_dir), _store(spark, tables_dir))
 

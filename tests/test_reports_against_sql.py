@@ -31,6 +31,7 @@ CASES = {
     "superhost_flag_conflicts": lr.SUPERHOST_FLAG_CONFLICTS_SQL,
     "host_portfolio_by_neighbourhood": lr.HOST_PORTFOLIO_BY_NEIGHBOURHOOD_SQL,
     "neighbourhood_month_host_concentration": mr.NEIGHBOURHOOD_MONTH_HOST_CONCENTRATION_SQL,
+    "host_concentration_trend": mr.HOST_CONCENTRATION_TREND_SQL,
     "unavailability_by_room_type": mr.UNAVAILABILITY_BY_ROOM_TYPE_SQL,
     "unavailability_by_property_type": mr.UNAVAILABILITY_BY_PROPERTY_TYPE_SQL,
     "median_reviews": mr.MEDIAN_REVIEWS_SQL,
@@ -85,3 +86,14 @@ def test_host_concentration_with_low_thresholds(spark, folder, threshold):
     expected = normalise(duck(tables_dir).sql(sql).fetchall())
     assert got == expected
     assert any(r[3] > 0 for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_host_concentration_trend_with_low_threshold(spark, folder):
+    """With a low threshold the shares move between months, so changes are non-zero."""
+    tables_dir = data_dir(folder)
+    listings = tables.listings(spark, tables_dir)
+    got = normalise(mr.host_concentration_trend(listings, 1).collect())
+    expected = normalise(duck(tables_dir).sql(mr.host_concentration_trend_sql(1)).fetchall())
+    assert got == expected
+    assert any(r[5] not in (None, 0.0) for r in got)
