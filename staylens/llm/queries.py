@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import interpolated_lm, language_id, word_bpe
+from staylens.llm import interpolated_lm, language_id, simhash_dedup, word_bpe
 from staylens.sources.tables import read_table
 
 
@@ -37,3 +37,8 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of every document by a model of nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _remainder(10) == 0)
     return interpolated_lm.score_documents(docs, ["doc_id", "held_out"])
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in at most three bits."""
+    return simhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, most=3)
