@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import interpolated_lm, language_id, simhash_dedup, word_bpe
+from staylens.llm import decontamination, interpolated_lm, language_id, simhash_dedup, word_bpe
 from staylens.sources.tables import read_table
 
 
@@ -42,3 +42,9 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of three-word shingles differ in at most three bits."""
     return simhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, most=3)
+
+
+def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's share of benchmark text, by windows of ten words."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contaminated_documents(docs, items, window=10)
