@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, interpolated_lm, language_id, simhash_dedup, word_bpe
+from staylens.llm import decontamination, interpolated_lm, language_id, multiset_hash, simhash_dedup, word_bpe
 from staylens.sources.tables import read_table
 
 
@@ -48,3 +48,8 @@ def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> Dat
     """Every document's share of benchmark text, by windows of ten words."""
     docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contaminated_documents(docs, items, window=10)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document, of an edited copy, and how alike they are."""
+    return multiset_hash.edited_documents(read_table(spark, tables_dir, "documents"))
