@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, interpolated_lm, language_id, multiset_hash, simhash_dedup, word_bpe
+from staylens.llm import decontamination, interpolated_lm, language_id, line_dedup, multiset_hash, simhash_dedup, word_bpe
 from staylens.sources.tables import read_table
 
 
@@ -53,3 +53,8 @@ def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> Dat
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document, of an edited copy, and how alike they are."""
     return multiset_hash.edited_documents(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats, exactly or nearly."""
+    return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
