@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, interpolated_lm, language_id, line_dedup, multiset_hash, simhash_dedup, word_bpe
+from staylens.llm import decontamination, interpolated_lm, language_id, line_dedup, multiset_hash, quality_cnn, simhash_dedup, unigram_count, word_bpe
 from staylens.sources.tables import read_table
 
 
@@ -58,3 +58,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats, exactly or nearly."""
     return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens a unigram tokenizer of 32,000 pieces makes of every document."""
+    vocabulary = unigram_count.ranked_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return unigram_count.count_tokens(read_table(spark, tables_dir, "documents"), vocabulary, ["doc_id"])
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is held out from learning."""
+    docs, labels = (read_table(spark, tables_dir, name).withColumn("held_out", _remainder(5) == 0) for name in ("documents", "labels"))
+    network = quality_cnn.train_quality(docs, labels.where(~F.col("held_out")))
+    return quality_cnn.score_quality(docs, network, ["doc_id", "held_out"])
