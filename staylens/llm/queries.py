@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, interpolated_lm, language_id, line_dedup, multiset_hash, quality_cnn, simhash_dedup, unigram_count, word_bpe
+from staylens.llm import decontamination, interpolated_lm, language_id, line_dedup, multiset_hash, quality_cnn, simhash_dedup, token_store, unigram_count, word_bpe
+from staylens.sources.store import work_folder
 from staylens.sources.tables import read_table
 
 
@@ -71,3 +72,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, tables_dir, name).withColumn("held_out", _remainder(5) == 0) for name in ("documents", "labels"))
     network = quality_cnn.train_quality(docs, labels.where(~F.col("held_out")))
     return quality_cnn.score_quality(docs, network, ["doc_id", "held_out"])
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in compressed token files, read back from them."""
+    folder = work_folder(spark, "tokens")
+    token_store.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder, end=2)
+    return token_store.read_tokens(spark, folder)
