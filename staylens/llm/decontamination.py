@@ -101,3 +101,10 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 10,
         texts.doc_id, "n_words", n_hit.alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(listed), ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 5) -> DataFrame:
+    """The documents, all columns, that contain no window of an item's words."""
+    windows = saved(item_windows(items, window).select("passage").distinct(), "item_windows")
+    found = saved(find_passages(docs, windows, window, shingle).select("doc_id", "text_hash").distinct(), "documents_with_passages").toDF("_doc_id", "_text_hash")
+    return docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")), "left_anti")

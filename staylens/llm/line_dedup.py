@@ -128,10 +128,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     return repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos"))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, count: str = "lines_removed") -> DataFrame:
     """The documents, all columns, without lines that repeat an earlier one; see repeated_lines.
 
-    Adds lines_removed. Other lines stay as they are, lines without a word too. A
+    Adds the number of lines removed as the column `count`. Other lines stay as they are, lines without a word too. A
     document may end up without any line; its text is then empty. Null texts stay
     null. Rows with the same doc_id and text are one document and treated alike.
     """
@@ -139,5 +139,5 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     both = docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_line_nos", i))
     text = F.when(F.col("_line_nos").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"]
-    return both.select(*columns, F.when(F.col("_line_nos").isNull(), 0).otherwise(F.size("_line_nos")).cast("long").alias("lines_removed"))
+    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != count]
+    return both.select(*columns, F.when(F.col("_line_nos").isNull(), 0).otherwise(F.size("_line_nos")).cast("long").alias(count))

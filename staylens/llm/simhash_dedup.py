@@ -149,6 +149,22 @@ def near_links(found: DataFrame, most: int) -> DataFrame:
     return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a long, b long").distinct()
 
 
+def near_groups(docs: DataFrame, shingle: int, most: int) -> DataFrame:
+    """doc_id, text_hash, bits (the fingerprint), root and component_id of every document; see near_duplicates.
+
+    root is a fingerprint of the document's group, the same for all of it.
+    """
+    if not 0 <= most < _SEGMENTS:
+        raise ValueError(f"most: 0 to {_SEGMENTS - 1} bits can be searched")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = saved(fingerprints(hashed, ["doc_id", "text_hash"], shingle), "fingerprints")
+    first = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    parts = connected_components(near_links(first.select("bits"), most)).withColumnRenamed("node", "bits")
+    rooted = first.join(parts, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return found.join(rooted.join(least, "root").select("bits", "root", "component_id"), "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
     """doc_id, fingerprint (16 hexadecimal digits) and component_id of every document.
 
@@ -158,14 +174,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFra
     share a doc_id each count; a component without any doc_id has a null
     component_id.
     """
-    if not 0 <= most < _SEGMENTS:
-        raise ValueError(f"most: 0 to {_SEGMENTS - 1} bits can be searched")
-    found = saved(fingerprints(docs, ["doc_id"], shingle), "fingerprints")
-    first = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    parts = connected_components(near_links(first.select("bits"), most)).withColumnRenamed("node", "bits")
-    rooted = first.join(parts, "bits")
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = rooted.join(least, "root").select("bits", "component_id")
-    ids = first.join(linked, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
-    return found.join(ids, "bits").select("doc_id", digits, "component_id")
+    return near_groups(docs, shingle, most).select("doc_id", digits, "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
+    """The documents, all columns, with one of each group of near duplicates: the smallest doc_id, null last."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = near_groups(docs, shingle, most).groupBy("root").agg(F.min(order).alias("kept"))
+    kept = kept.select(F.col("kept.doc_id").alias("_doc_id"), F.col("kept.text_hash").alias("_text_hash"))
+    rows = docs.join(kept, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")))
+    # A row that occurs several times is still there as often.
+    again = saved(docs.groupBy("doc_id", F.xxhash64("text").alias("_hash")).count().where("count > 1").select(F.col("doc_id").alias("_id"), "_hash"), "repeated_rows")
+    same = F.col("_doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    once = rows.join(again, same, "left_semi").dropDuplicates(["_doc_id", "_text_hash"])
+    return rows.join(again, same, "left_anti").unionByName(once).select(docs.columns)

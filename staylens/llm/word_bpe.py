@@ -59,14 +59,14 @@ def encode_words(words: list[bytes], definition: str) -> list[np.ndarray]:
     return found
 
 
-def encode_documents(docs: DataFrame, path: str, keep: list[str], with_texts: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, keep: list[str], more: tuple[str, ...] = ()) -> DataFrame:
     """The `keep` columns, n_tokens, ids_sha256 and decoded_sha256 of every document.
 
     path: the tokenizer's file. The ids are those of encode(text,
     add_special_tokens=False), as little-endian unsigned 32-bit integers; the
-    decoded text is that of decode(ids, skip_special_tokens=False). with_texts
-    adds both as the columns ids (binary) and decoded. A null or empty text has no
-    ids and decodes to an empty text.
+    decoded text is that of decode(ids, skip_special_tokens=False). `more` may
+    name ids (binary) and decoded, to get both themselves. A null or empty text has
+    no ids and decodes to an empty text.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(path))
     chunks = word_chunks(docs, keep, lower=False)
@@ -93,7 +93,7 @@ def encode_documents(docs: DataFrame, path: str, keep: list[str], with_texts: bo
     schema = StructType(
         [docs.schema[c] for c in keep]
         + [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
-        + [StructField("ids", BinaryType()), StructField("decoded", StringType())] * with_texts
+        + [StructField(c, BinaryType() if c == "ids" else StringType()) for c in more]
     )
 
     def join(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -113,10 +113,11 @@ def encode_documents(docs: DataFrame, path: str, keep: list[str], with_texts: bo
         for places in np.split(unpack(left.column("places")[0].as_py()), ends[:-1]):
             places = places.tolist()
             ids, decoded = b"".join([ids_of[i] for i in places]), b"".join([text_of[i] for i in places])[:-1]
-            row = len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
-            rows.append(row + (ids, decoded.decode()) if with_texts else row)
+            itself = {"ids": ids, "decoded": decoded}
+            rows.append((len(ids) // 4, *(hashlib.sha256(x).hexdigest() for x in itself.values()), *(itself[c] for c in more)))
         kept = [left.column(c).combine_chunks().flatten() for c in keep]
-        return pa.table([*kept, *map(pa.array, zip(*rows))], names=schema.names)
+        columns = [pa.array(v, pa.binary()).cast(pa.string()) if c == "decoded" else pa.array(v) for c, v in zip(schema.names[len(keep) :], zip(*rows))]
+        return pa.table(kept + columns, names=schema.names)
 
     questions = chunks.select("chunk", "words").where("length(words) > 0").mapInArrow(ask, "chunk long, owner int, question binary")
     answers = ask_owners(questions, answer)

@@ -30,7 +30,7 @@ def expected(text):
 def test_matches_whole_texts(documents, monkeypatch, chunk_words):
     monkeypatch.setattr(word_chunks, "CHUNK_WORDS", chunk_words)
     docs = documents(TEXTS, ids=[*range(13), 13, None])
-    got = encode_documents(docs, PATH, ["doc_id", "n_chars"], with_texts=True).collect()
+    got = encode_documents(docs, PATH, ["doc_id", "n_chars"], more=("ids", "decoded")).collect()
     assert len(got) == len(TEXTS)
     for r in got:
         n, ids, text = expected(TEXTS[14 if r["doc_id"] is None else r["doc_id"]])
