@@ -1,31 +0,0 @@
-"""Column expressions shared by the operators."""
-
-from staylens.functions.parsing import (
-    AVAILABILITY_HORIZONS,
-    half_even_div,
-    mean_hundredths,
-    neighbourhood,
-    percent,
-    scrape_date,
-    scrape_month,
-    to_int,
-    to_int32,
-    unavailability_rate,
-)
-from staylens.functions.digest import payload_hash, payload_text, SNAPSHOT_PAYLOAD_COLUMNS
-
-__all__ = [
-    "AVAILABILITY_HORIZONS",
-    "SNAPSHOT_PAYLOAD_COLUMNS",
-    "half_even_div",
-    "mean_hundredths",
-    "neighbourhood",
-    "payload_hash",
-    "payload_text",
-    "percent",
-    "scrape_date",
-    "scrape_month",
-    "to_int",
-    "to_int32",
-    "unavailability_rate",
-]

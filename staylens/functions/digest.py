@@ -40,20 +40,23 @@ def json_text(c: Column) -> Column:
     """A string as a JSON string literal; null as null.
 
     Text without quotes, backslashes or control characters only needs its
-    quotes; the rest goes through Spark's JSON writer for the escapes.
+    quotes; in the rest control characters are escaped too, with lower-case digits.
     """
     c = c.cast("string")
     plain = ~c.rlike('[\\u0000-\\u001f"\\\\]')
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(plain, F.concat(F.lit('"'), c, F.lit('"')))
-        .otherwise(_strip_brackets(F.to_json(F.array(c))))
+        .otherwise(F.concat(F.lit('"'), _escaped(c), F.lit('"')))
     )
 
 
-def _strip_brackets(wrapped: Column) -> Column:
-    # to_json of a one-element array is '[value]'; drop the brackets.
-    return F.regexp_extract(wrapped, r"(?s)\A\[(.*)\]\z", 1)
+def _escaped(c: Column) -> Column:
+    short = {"\\": "\\\\", '"': '\\"', "\b": "\\b", "\t": "\\t", "\n": "\\n", "\f": "\\f", "\r": "\\r"}
+    other = {chr(i): f"\\u{i:04x}" for i in range(32) if chr(i) not in short}
+    for char, text in (short | other).items():  # backslashes first
+        c = F.replace(c, F.lit(char), F.lit(text))
+    return c
 
 
 def json_integer(c: Column) -> Column:

@@ -107,8 +107,18 @@ def unavailability_rate(available_days: str | Column, horizon: int) -> Column:
 
 
 def hundredths(rate: str | Column) -> Column:
-    """A two-decimal value as a whole number of hundredths (null if it overflows)."""
-    return F.rint(_col(rate) * 100).try_cast("long")
+    """A two-decimal value as a whole number of hundredths, exact for rates of any 64-bit count."""
+    return F.rint(_col(rate) * 100).try_cast("decimal(28,0)")
+
+
+def mean_of_hundredths(total: Column, n: Column) -> Column:
+    """total / n in hundredths, rounded half to even to 2 places; null when n is 0."""
+    count = F.when(n != 0, n).cast("decimal(20,0)")
+    rest = total % count
+    whole = ((total - rest) / count).cast("decimal(38,0)")
+    twice = F.abs(rest) * 2
+    away = (twice > count) | ((twice == count) & (whole % 2 != 0))
+    return (whole + F.when(away, F.signum(total).cast("int")).otherwise(0)).cast("double") / F.lit(100.0)
 
 
 def mean_hundredths(rate: str | Column) -> Column:
@@ -117,4 +127,4 @@ def mean_hundredths(rate: str | Column) -> Column:
     Nulls are skipped; the mean of no values is null.
     """
     h = hundredths(rate)
-    return half_even_div(F.try_sum(h), F.count(h)) / F.lit(100.0)
+    return mean_of_hundredths(F.sum(h), F.count(h))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import (
     AVAILABILITY_HORIZONS,
     hundredths,
-    half_even_div,
     mean_hundredths,
+    mean_of_hundredths,
     neighbourhood,
     percent,
     scrape_month,
@@ -245,13 +245,13 @@ def snapshot_neighbourhood_means(listings: DataFrame, store: DataFrame) -> DataF
         .groupBy("mois", "quartier")
         .agg(
             F.sum("w").alias("nombre_logements"),
-            F.try_sum(F.col("h") * F.col("w")).alias("_sum"),
+            F.sum(F.col("h") * F.col("w").cast("decimal(9,0)")).alias("_sum"),
         )
         .select(
             "mois",
             "quartier",
             "nombre_logements",
-            (half_even_div(F.col("_sum"), F.col("nombre_logements")) / F.lit(100.0)).alias(
+            mean_of_hundredths(F.col("_sum"), F.col("nombre_logements")).alias(
                 "taux_moyen_reservation_estime_pct"
             ),
         )

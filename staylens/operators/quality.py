@@ -140,7 +140,8 @@ def duplicate_listing_records(listings: DataFrame) -> DataFrame:
     position are never merged, while the shuffle carries only the key, the
     hash and a count instead of whole rows.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in listings.columns])
+    # A hash skips nulls, so where they are is hashed too.
+    row_hash = F.xxhash64(*[x for c in listings.columns for x in (F.col(c), F.col(c).isNull())])
     return (
         listings.groupBy(*INPUT_ORDER, row_hash.alias("_h"))
         .agg(F.count(F.lit(1)).alias("occurrences"))

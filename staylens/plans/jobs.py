@@ -334,9 +334,9 @@ def calendar_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = _listings(spark, tables_dir).schema
-    return listing_streams.listing_record_stream(
-        spark, tables_dir, schema, glob=f"{tables.LISTINGS}.parquet"
-    )
+    # As a pattern the name stands for the table whether it is a file or a folder of part files.
+    path = tables.table_path(tables_dir, tables.LISTINGS)
+    return listing_streams.listing_record_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def calendar_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

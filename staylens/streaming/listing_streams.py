@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.parsing import AVAILABILITY_HORIZONS, half_even_div, hundredths, neighbourhood, percent, scrape_month
+from staylens.functions.parsing import AVAILABILITY_HORIZONS, hundredths, mean_of_hundredths, neighbourhood, percent, scrape_month
 from staylens.operators.market_reports import rate_columns
 from staylens.operators.positions import record_positions
 from staylens.plans.loads import LOADED_COLUMNS
@@ -162,7 +162,7 @@ def unavailability_by_room_type_stream(
             "room_type",
             "nombre_annonces",
             *[
-                (half_even_div(F.col(f"s{n}"), F.col(f"c{n}")) / F.lit(100.0)).alias(
+                mean_of_hundredths(F.col(f"s{n}"), F.col(f"c{n}")).alias(
                     f"taux_moyen_indisponibilite_{n}_pct"
                 )
                 for n in AVAILABILITY_HORIZONS

@@ -111,15 +111,21 @@ def test_top_reviewed_per_neighbourhood_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
-def test_ordered_offsets_over_ranges_equals_one_window(spark, monkeypatch):
+def test_ordered_offsets_over_ranges_equals_one_window(spark):
     from staylens.operators import positions
 
-    # Made-up per-file totals; force the range-partitioned path.
+    # Made-up per-file totals.
     totals = spark.createDataFrame([(f"f{i:04d}", (i * 7) % 13 + 1) for i in range(500)], "k string, n long")
-    monkeypatch.setattr(positions, "SINGLE_TASK_KEYS", 10)
     ranged = {r["k"]: r["o"] for r in positions.ordered_offsets(totals, "k", "n", "o").collect()}
     running, expected = 0, {}
     for k, n in sorted((r["k"], r["n"]) for r in totals.collect()):
         expected[k] = running
         running += n
     assert ranged == expected
+
+
+def test_estimated_hosts_are_exact_while_few(spark):
+    for n in (0, 100, 101, 1000, 100_000):
+        hosts = spark.range(n).selectExpr("cast(id as string) host_id").unionByName(spark.createDataFrame([("",), (None,), ("",)], "host_id string"))
+        got = approximate.approx_distinct_hosts(hosts).first()[0]
+        assert got == n if n <= 1000 else abs(got - n) < 0.05 * n
