@@ -19,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ignored.
     """
     stars = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("a != b").distinct()
+    stars = saved(stars, "links")  # each step reads them several times
     state = None
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
