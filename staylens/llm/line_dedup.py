@@ -25,28 +25,28 @@ from staylens.llm.components import connected_components
 BITS, BLOCKS, MOST_BITS = 60, 5, 3
 
 
-def simhash(words: Column) -> Column:
-    """The majority of each of 60 bits over the hashes of the words."""
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """All columns of the lines but `line`, and as `bits` the majority of each of 60 bits over the hashes of its words."""
+    keys = [c for c in lines.columns if c != "line"]
 
-    def counted(width: int) -> Column:
-        # Each number counts every width-th bit of the hashes, `width` bits for each count.
+    def counted(part: DataFrame, width: int) -> DataFrame:
+        # Each sum counts every width-th bit of the hashes, `width` bits for each count.
         ones = sum(1 << i for i in range(0, BITS, width))
-        zero = F.array(*[F.lit(0).cast("long")] * width)
-        hashes = F.transform(words, lambda w: F.xxhash64(w))
-        add = lambda total, h: F.array(*[total[i] + F.shiftrightunsigned(h, i).bitwiseAND(ones) for i in range(width)])
+        # Equal rows are counted apart, so that no count outgrows its bits.
+        words = part.withColumn("_row", F.monotonically_increasing_id()).select(*keys, "_row", F.explode(F.split("line", " ")).alias("_word"))
+        hashes = words.select(*keys, "_row", F.xxhash64("_word").alias("_hash"))
+        sums = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(ones)).alias(f"_sum{i}") for i in range(width)]
+        found = hashes.groupBy(*keys, "_row").agg(F.count("*").alias("_words"), *sums)
         # A count above half of the words reaches the highest of its bits when this is added.
-        lift = F.lit(ones) * ((1 << width - 1) - 1 - F.floor(F.size(words) / 2))
+        lift = F.lit(ones) * ((1 << width - 1) - 1 - F.floor(F.col("_words") / 2))
+        bits = F.lit(0).cast("long")
+        for i in range(width):
+            high = F.shiftrightunsigned(F.col(f"_sum{i}") + lift, width - 1).bitwiseAND(ones)
+            bits = bits.bitwiseOR(F.shiftleft(high, i))
+        return found.select(*keys, bits.alias("bits"))
 
-        def majority(total: Column) -> Column:
-            found = F.lit(0).cast("long")
-            for i in range(width):
-                high = F.shiftrightunsigned(total[i] + lift, width - 1).bitwiseAND(ones)
-                found = found.bitwiseOR(F.shiftleft(high, i))
-            return found
-
-        return F.aggregate(hashes, zero, add, majority)
-
-    return F.when(F.size(words) < 1 << 9, counted(10)).otherwise(counted(30))
+    short = F.size(F.split("line", " ")) < 1 << 9
+    return counted(lines.where(short), 10).unionByName(counted(lines.where(~short), 30))
 
 
 def normalised(text: Column) -> Column:
@@ -74,15 +74,15 @@ def _blocks(bits: Column) -> Column:
     return F.explode(F.array(*keys))
 
 
-def similar_links(pairs: DataFrame, docs: DataFrame, where: DataFrame, similarity: float) -> DataFrame:
+def similar_links(pairs: DataFrame, texts: DataFrame, where: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of lines with at least that edit similarity: 1 - distance / length of the longer line.
 
-    where: (line_hash, first), a place in docs for each line.
+    where: (line_hash, first), a place in texts for each line.
     """
-    nodes = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct().join(where, "line_hash").select("line_hash", "first.*")
-    rows = docs.join(nodes.select("doc_id").distinct(), docs.doc_id.eqNullSafe(nodes.doc_id), "left_semi")
-    wanted = nodes.select("line_hash").distinct()
-    lines = text_lines(rows).select(F.unhex(F.md5("line")).alias("line_hash"), "line").join(wanted, "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
+    nodes = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
+    nodes = nodes.join(where, "line_hash").select("line_hash", "first.*").alias("nodes")
+    place = texts.doc_id.eqNullSafe(F.col("nodes.doc_id")) & (texts.text_hash == F.col("nodes.text_hash")) & (texts.line_no == F.col("nodes.line_no"))
+    lines = texts.drop("line_hash").join(nodes, place).groupBy("line_hash").agg(F.first("line").alias("line"))
     lines = saved(lines, "lines_compared")
     both = pairs.join(lines.toDF("a", "a_line"), "a").join(lines.toDF("b", "b_line"), "b")
     most = F.floor((1 - similarity) * F.greatest(F.length("a_line"), F.length("b_line")) + 1e-9).cast("int")
@@ -96,12 +96,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     text_hash, then line number. Lines of fewer than `least_words` words repeat
     only lines with the same words.
     """
-    words = F.split("line", " ")
-    lines = text_lines(docs).select(
-        "doc_id", "text_hash", "line_no", F.unhex(F.md5("line")).alias("line_hash"),
-        F.when(F.size(words) >= least_words, simhash(words)).alias("bits"),
-    )
-    lines = saved(lines, "lines")
+    texts = saved(text_lines(docs).withColumn("line_hash", F.unhex(F.md5("line"))), "text_lines")
+    long = F.size(F.split("line", " ")) >= least_words
+    brief = texts.where(~long).drop("line").withColumn("bits", F.lit(None).cast("long"))
+    lines = saved(with_simhash(texts.where(long)).unionByName(brief), "lines")
     place = F.struct("doc_id", "text_hash", "line_no")
     distinct = saved(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.min("bits").alias("bits")), "distinct_lines")
 
@@ -111,14 +109,18 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_BITS
     firsts = shared.where((F.col("line_hash") != F.col("one.line_hash")) & near("bits", "one.bits"))
     firsts = firsts.select(F.col("one.line_hash").alias("a"), F.col("line_hash").alias("b")).distinct()
-    links = saved(similar_links(firsts, docs, distinct, similarity), "line_links")
+    links = saved(similar_links(firsts, texts, distinct, similarity), "line_links")
 
     groups = connected_components(links).toDF("line_hash", "root")
-    left = shared.join(groups, "line_hash", "left").select("key", "bits", "line_hash", F.coalesce("root", "line_hash").alias("root"))
-    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("bits", "line_hash", "root")]) for s in "ab")
-    apart = a.join(b, "key").where((F.col("a_line_hash") < F.col("b_line_hash")) & (F.col("a_root") != F.col("b_root")) & near("a_bits", "b_bits"))
-    rest = apart.select(F.col("a_line_hash").alias("a"), F.col("b_line_hash").alias("b")).distinct()
-    more = similar_links(saved(rest.join(firsts, ["a", "b"], "left_anti"), "line_pairs"), docs, distinct, similarity)
+    root = F.xxhash64(F.coalesce("root", "line_hash")).alias("root")
+    left = shared.join(groups, "line_hash", "left").select("key", "bits", "line_hash", root)
+    # Only blocks with lines of several groups are left. Each pair from two groups has a line outside the block's largest.
+    sizes = left.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
+    left = saved(left.join(sizes.where("groups > 1").drop("groups"), "key"), "lines_apart")
+    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("bits", "line_hash", "root", "largest")]) for s in "ab")
+    apart = a.where("a_root != a_largest").join(b, "key").where((F.col("a_root") != F.col("b_root")) & near("a_bits", "b_bits"))
+    rest = apart.select(F.least("a_line_hash", "b_line_hash").alias("a"), F.greatest("a_line_hash", "b_line_hash").alias("b")).distinct()
+    more = similar_links(saved(rest.join(firsts, ["a", "b"], "left_anti"), "line_pairs"), texts, distinct, similarity)
 
     roots = connected_components(links.union(more)).toDF("line_hash", "root")
     placed = distinct.join(roots, "line_hash").select("line_hash", "root", "first")

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.line_dedup import BITS, MOST_BITS, remove_repeated_lines, simhash
+from staylens.llm.line_dedup import BITS, MOST_BITS, remove_repeated_lines, with_simhash
 
 
 def distance(a, b):
@@ -26,9 +26,11 @@ def normal(line):
 
 def test_simhash_is_the_majority_of_each_bit(spark):
     rng = random.Random(3)
-    rows = [(rng.choices("abcdefghij", k=k),) for k in (1, 2, 3, 10, 301, 511, 512, 513, 3000)]
-    df = spark.createDataFrame(rows, "words array<string>")
-    for r in df.select("words", F.transform("words", lambda w: F.xxhash64(w)).alias("h"), simhash(F.col("words")).alias("bits")).collect():
+    rows = [(" ".join(rng.choices("abcdefghij", k=k)),) for k in (1, 2, 3, 10, 301, 511, 512, 513, 3000)]
+    lines = spark.createDataFrame(rows * 3, "line string").withColumn("words", F.split("line", " "))  # equal rows, too
+    got = with_simhash(lines).withColumn("h", F.transform("words", lambda w: F.xxhash64(w))).collect()
+    assert len(got) == 3 * len(rows)
+    for r in got:
         assert r["bits"] == sum(1 << i for i in range(BITS) if 2 * sum(h >> i & 1 for h in r["h"]) > len(r["h"]))
 
 
@@ -40,7 +42,7 @@ def expected(spark, rows):
             if normal(line):
                 places.setdefault(normal(line), []).append((i, n))
     lines = list(places)
-    bits = {r[0]: r[1] for r in spark.createDataFrame([(x,) for x in lines], "x string").select("x", simhash(F.split("x", " "))).collect()} if lines else {}
+    bits = {r[0]: r[1] for r in with_simhash(spark.createDataFrame([(x, x) for x in lines], "x string, line string")).collect()} if lines else {}
     root = {x: x for x in lines}
     find = lambda x: x if root[x] == x else find(root[x])
     for i, a in enumerate(lines):
