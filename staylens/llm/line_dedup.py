@@ -80,7 +80,8 @@ def similar_links(pairs: DataFrame, texts: DataFrame, where: DataFrame, similari
     where: (line_hash, first), a place in texts for each line.
     """
     nodes = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
-    nodes = nodes.join(where, "line_hash").select("line_hash", "first.*").alias("nodes")
+    # Stored, so that Spark knows its size and sends the texts to other tasks only when it is large.
+    nodes = saved(nodes.join(where, "line_hash").select("line_hash", "first.*"), "lines_to_compare").alias("nodes")
     place = texts.doc_id.eqNullSafe(F.col("nodes.doc_id")) & (texts.text_hash == F.col("nodes.text_hash")) & (texts.line_no == F.col("nodes.line_no"))
     lines = texts.drop("line_hash").join(nodes, place).groupBy("line_hash").agg(F.first("line").alias("line"))
     lines = saved(lines, "lines_compared")
@@ -104,11 +105,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     distinct = saved(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.min("bits").alias("bits")), "distinct_lines")
 
     keyed = distinct.where("bits is not null").select("line_hash", "bits", _blocks(F.col("bits")).alias("key"))
-    one = keyed.groupBy("key").agg(F.min(F.struct("line_hash", "bits")).alias("one"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = saved(keyed.join(one, "key"), "lines_sharing_blocks")
+    one = keyed.groupBy("key").agg(F.min("bits").alias("one_bits"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = saved(keyed.join(saved(one, "shared_blocks"), "key"), "lines_sharing_blocks")
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_BITS
-    firsts = shared.where((F.col("line_hash") != F.col("one.line_hash")) & near("bits", "one.bits"))
-    firsts = firsts.select(F.col("one.line_hash").alias("a"), F.col("line_hash").alias("b")).distinct()
+    ones = shared.where("bits = one_bits").groupBy("key").agg(F.min("line_hash").alias("a"))
+    firsts = shared.where(near("bits", "one_bits")).join(ones, "key").select("a", F.col("line_hash").alias("b")).where("a != b").distinct()
     links = saved(similar_links(firsts, texts, distinct, similarity), "line_links")
 
     groups = connected_components(links).toDF("line_hash", "root")
@@ -137,7 +138,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     document may end up without any line; its text is then empty. Null texts stay
     null. Rows with the same doc_id and text are one document and treated alike.
     """
-    found = repeated_lines(docs, similarity, least_words).toDF("_doc_id", "_text_hash", "_line_nos")
+    found = saved(repeated_lines(docs, similarity, least_words), "repeated_lines").toDF("_doc_id", "_text_hash", "_line_nos")
     both = docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_line_nos", i))
     text = F.when(F.col("_line_nos").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
