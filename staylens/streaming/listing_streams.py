@@ -2,9 +2,10 @@
 
 All streams read files as they land in a folder (Spark's file source), so
 each file is processed exactly once and a restarted query resumes from its
-checkpoint. Results are written through VersionedTable from foreachBatch:
-every micro-batch commits under a token naming its batch id, and a batch
-replayed after a stop finds its token committed and changes nothing.
+checkpoint. Results are written through VersionedTable from foreachBatch.
+What was processed is known by its files or rows, not by batch numbers, which
+start again with every new checkpoint: a batch replayed after a stop changes
+nothing, and a second stream into the same table adds what is new.
 
 Queries run with trigger(availableNow=True) by default: they process every
 file present, in modification-time order, and stop. The same plans run
@@ -27,7 +28,7 @@ from staylens.sources.landing import lines_of_text
 from staylens.sources.store import VersionedTable
 from staylens.sources.tables import INPUT_ORDER
 
-# Rows of one micro-batch stay below this, so batch_id * BATCH_SPAN + position is unique.
+# Rows of one micro-batch stay below this, so version * BATCH_SPAN + position is unique.
 BATCH_SPAN = 1 << 32
 
 
@@ -67,16 +68,24 @@ def load_export_stream(
     """Append the records of every CSV file landing in `folder` to `table`.
 
     Each micro-batch parses its files exactly as the batch load does and
-    appends them; _row_id is unique and follows record_no within a file.
+    appends them; _row_id is unique and follows record_no within a file. Files
+    whose records the table holds already are skipped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        versions = table.log()
+        if versions:
+            loaded = table.read().select(F.col("source_file").alias("path")).distinct()
+            batch = batch.join(loaded, "path", "left_anti")
         parsed = parse_records(lines_of_text(batch)).withColumnRenamed("path", "source_file").checkpoint()
+        if versions and parsed.isEmpty():
+            return
+        offset = (versions[-1]["version"] if versions else 0) * BATCH_SPAN
         positions = record_positions(parsed).select(
-            "source_file", "record_no", (F.col("first_row_id") + F.lit(batch_id * BATCH_SPAN)).alias("_row_id")
+            "source_file", "record_no", (F.col("first_row_id") + F.lit(offset)).alias("_row_id")
         )
         rows = parsed.join(positions, ["source_file", "record_no"]).select(*LOADED_COLUMNS)
-        table.append(rows, token=f"batch:{batch_id}")
+        table.append(rows)
 
     return _start(export_file_stream(spark, folder, files_per_batch), handle, checkpoint, available_now, trigger_seconds)
 
@@ -95,6 +104,13 @@ def listing_record_stream(spark: SparkSession, source: str, schema, glob: str |
     return reader.parquet(source)
 
 
+def _rows_token(batch: DataFrame) -> str:
+    """Names a batch by its rows: their number and the sum of their hashes, in any order."""
+    total = F.sum(F.xxhash64(*batch.columns).cast("decimal(20,0)"))
+    n, hashes = batch.agg(F.count(F.lit(1)), total).first()
+    return f"rows:{n}:{hashes}"
+
+
 def upsert_snapshot_stream(
     records: DataFrame,
     store: VersionedTable,
@@ -108,12 +124,12 @@ def upsert_snapshot_stream(
     Each micro-batch is one merge_into_store: its latest row per key is
     compared with the committed store months it touches and upserted there.
     The batch's counters are committed first, then the store version, both
-    under the batch token: a batch replayed after a stop finds its tokens
-    and applies nothing twice.
+    under a token made from the batch's rows: a batch replayed after a stop
+    finds its tokens and applies nothing twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        token = f"batch:{batch_id}"
+        token = _rows_token(batch)
         if token in store.committed_tokens():
             return
         merge_into_store(

@@ -102,3 +102,35 @@ def test_replayed_batches_apply_nothing_twice(spark, odd):
     assert sorted(map(tuple, store.read().collect()), key=str) == stored
     assert sorted(map(tuple, counters.read().collect()), key=str) == counted
     assert counters.read().count() == len(files)
+
+
+def test_two_folders_load_into_one_table(spark, tmp_path):
+    # Made-up export files in two landing folders.
+    table = VersionedTable(spark, work_folder(spark, "two_folders"))
+    work = work_folder(spark, "two_folders_checkpoints")
+
+    def load(folder, checkpoint):
+        listing_streams.load_export_stream(spark, str(tmp_path / folder), table, f"{work}/{checkpoint}").awaitTermination()
+        return sorted((r["source_file"].rsplit("/", 1)[-1], r["record_no"], r["id"]) for r in table.read().collect())
+
+    for folder, row in (("one", "1,a"), ("two", "2,b")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / f"{folder}.csv").write_text(f"id,name\n{row}\n", encoding="utf-8")
+    assert load("one", "first") == [("one.csv", 1, "1")]
+    both = [("one.csv", 1, "1"), ("two.csv", 1, "2")]
+    assert load("two", "second") == both
+    assert load("one", "lost") == both  # a new checkpoint reads the folder again
+    assert table.read().select("_row_id").distinct().count() == 2
+
+
+def test_two_streams_into_one_store(spark, odd):
+    listings = tables.listings(spark, odd)
+    files = sorted(r[0] for r in listings.select("source_file").distinct().collect())[:2]
+    work = work_folder(spark, "two_streams")
+    store = _copy_store(spark, odd, f"{work}/store")
+    counters = VersionedTable(spark, f"{work}/counters")
+    for i, f in enumerate(files):
+        _land_by_file(spark, listings, f"{work}/landing{i}", [f])
+        records = listing_streams.listing_record_stream(spark, f"{work}/landing{i}", listings.schema)
+        listing_streams.upsert_snapshot_stream(records, store, counters, f"{work}/ck{i}").awaitTermination()
+    assert counters.read().count() == 2
