@@ -50,8 +50,11 @@ def with_simhash(lines: DataFrame) -> DataFrame:
 
 
 def normalised(text: Column) -> Column:
-    """The text in lower case, with one space for everything between words but line breaks."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    """The text in lower case, with one space for everything between words but line breaks.
+
+    Combining marks stay: many scripts write vowels with them.
+    """
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\n]+", " ")
 
 
 def text_lines(docs: DataFrame) -> DataFrame:

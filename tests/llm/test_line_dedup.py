@@ -82,3 +82,9 @@ def test_odd_tables(spark, documents, texts):
 def test_rows_without_an_id(documents):
     got = remove_repeated_lines(documents(["a line", "a line\nb", "c"], ids=[None, 3, None])).collect()
     assert sorted(r["text"] for r in got) == ["a line", "b", "c"]
+
+
+def test_words_that_differ_in_a_vowel_sign_are_not_equal(documents):
+    day, poor = "\u0926\u093f\u0928", "\u0926\u0940\u0928"
+    got = remove_repeated_lines(documents([day, poor, day + "!"])).collect()
+    assert sorted(r["text"] for r in got) == ["", day, poor]
