@@ -1,11 +1,14 @@
 """Removing lines that repeat, word for word or nearly, anywhere in the corpus.
 
-Lines are normalised (case, punctuation and spacing do not count) and hashed to
-a 60-bit SimHash of their words. Lines that differ in few bits have some of five
-blocks of bits in common (pigeonhole), which brings them together; their edit
-similarity decides. Of each group of connected lines the first occurrence stays.
-
-In a block shared by many lines, all are first compared with one of them. Then
+Lines are normalised (case, punctuation and spacing do not count). Two lines are
+nearly equal when their edit similarity is high enough. To find such pairs without
+comparing all lines, each line gets 48 minima: the smallest hash of its character
+n-grams in each of 48 orders. Two lines agree in a minimum as often as they share
+n-grams (MinHash), and lines that agree in three minima of a band are compared. N-grams
+need no words, so this works for short lines and for scripts without spaces. Of
+each group of connected lines the first occurrence stays.
+
+In a band shared by many lines, all are first compared with one of them. Then
 only lines that are not connected yet are compared with each other, so that a
 thousand variants of a line do not give a million pairs.
 
@@ -14,7 +17,7 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
-from itertools import combinations
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,31 +25,11 @@ from pyspark.sql import functions as F
 from staylens.llm.batches import saved
 from staylens.llm.components import connected_components
 
-BITS, BLOCKS, MOST_BITS = 60, 5, 3
-
-
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """All columns of the lines but `line`, and as `bits` the majority of each of 60 bits over the hashes of its words."""
-    keys = [c for c in lines.columns if c != "line"]
-
-    def counted(part: DataFrame, width: int) -> DataFrame:
-        # Each sum counts every width-th bit of the hashes, `width` bits for each count.
-        ones = sum(1 << i for i in range(0, BITS, width))
-        # Equal rows are counted apart, so that no count outgrows its bits.
-        words = part.withColumn("_row", F.monotonically_increasing_id()).select(*keys, "_row", F.explode(F.split("line", " ")).alias("_word"))
-        hashes = words.select(*keys, "_row", F.xxhash64("_word").alias("_hash"))
-        sums = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(ones)).alias(f"_sum{i}") for i in range(width)]
-        found = hashes.groupBy(*keys, "_row").agg(F.count("*").alias("_words"), *sums)
-        # A count above half of the words reaches the highest of its bits when this is added.
-        lift = F.lit(ones) * ((1 << width - 1) - 1 - F.floor(F.col("_words") / 2))
-        bits = F.lit(0).cast("long")
-        for i in range(width):
-            high = F.shiftrightunsigned(F.col(f"_sum{i}") + lift, width - 1).bitwiseAND(ones)
-            bits = bits.bitwiseOR(F.shiftleft(high, i))
-        return found.select(*keys, bits.alias("bits"))
-
-    short = F.size(F.split("line", " ")) < 1 << 9
-    return counted(lines.where(short), 10).unionByName(counted(lines.where(~short), 30))
+MINIMA, BAND = 48, 3
+#: Lines that agree in fewer minima share too few n-grams to be nearly equal.
+LEAST_AGREEING = 8
+#: Each order of the 32-bit hashes is that of their distance (exclusive or) from one of these, which begin differently.
+_ORDERS = [i << 26 | random.Random(i).getrandbits(26) for i in range(MINIMA)]
 
 
 def normalised(text: Column) -> Column:
@@ -63,18 +46,57 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return row.withColumn("line", F.trim("line")).where("line != ''")
 
 
-def _blocks(bits: Column) -> Column:
-    """A key for each choice of blocks of which equal ones are left when MOST_BITS blocks differ."""
-    width = BITS // BLOCKS
-    block = [F.shiftrightunsigned(bits, width * i).bitwiseAND((1 << width) - 1) for i in range(BLOCKS)]
-    chosen = list(combinations(range(BLOCKS), BLOCKS - MOST_BITS))
-    keys = []
-    for k, places in enumerate(chosen):
-        key = F.lit(k).cast("long")
-        for i in places:
-            key = F.shiftleft(key, width).bitwiseOR(block[i])
-        keys.append(key)
-    return F.explode(F.array(*keys))
+def _size(doublings: Column) -> Column:
+    """Characters in an n-gram, for lines of 2 ** doublings characters or more: an edit changes much of a short line."""
+    return F.when(doublings < 4, 2).when(doublings < 5, 3).otherwise(5)
+
+
+def _doublings(length: Column) -> Column:
+    return F.floor(F.log2(length) + 1e-9).cast("int")
+
+
+def with_bands(lines: DataFrame, similarity: float) -> DataFrame:
+    """(line_hash, length, agree, key) for each distinct line (columns line_hash, line) and band.
+
+    Nearly equal lines are about as long as each other, so keys hold for lengths up
+    to a doubling. A line whose longer partners may be beyond it has keys for both.
+    agree: the last eight bits of each minimum, eight minima to a number.
+    """
+    length = F.length("line")
+    reach = F.sequence(_doublings(length), _doublings(length / similarity))
+    sized = lines.select("line_hash", "line", length.alias("length"), F.explode(F.array_distinct(F.transform(reach, _size))).alias("size"))
+    around = F.repeat(F.lit(" "), F.col("size") - 1)
+    every = F.regexp_extract_all(F.concat(around, "line", around), F.concat(F.lit("(?=(.{"), "size", F.lit("}))")), F.lit(1))
+    grams = sized.select("line_hash", "length", "size", F.explode(every).alias("gram"))
+    hashes = grams.select("line_hash", "length", "size", F.shiftrightunsigned(F.xxhash64("gram"), 32).alias("hash"))
+    least = [F.min(F.col("hash").bitwiseXOR(F.lit(x).cast("long"))).alias(f"m{i}") for i, x in enumerate(_ORDERS)]
+    minima = hashes.groupBy("line_hash", "length", "size").agg(*least)
+
+    agree = []
+    for i in range(0, MINIMA, 8):
+        packed = F.lit(0).cast("long")
+        for k in range(i, i + 8):
+            packed = F.shiftleft(packed, 8).bitwiseOR(F.col(f"m{k}").bitwiseAND(255))
+        agree.append(packed.alias(f"a{i // 8}"))
+    bands = F.array(*[F.xxhash64(F.lit(i), *[f"m{k}" for k in range(i, i + BAND)]) for i in range(0, MINIMA, BAND)])
+    found = saved(minima.select("line_hash", "length", "size", F.struct(*agree).alias("agree"), bands.alias("bands")), "line_bands")
+    reach = F.sequence(_doublings(F.col("length")), _doublings(F.col("length") / similarity))
+    placed = found.withColumn("doublings", F.explode(reach)).where(_size(F.col("doublings")) == F.col("size"))
+    return placed.select("line_hash", "length", "agree", "doublings", F.explode("bands").alias("band")).select(
+        "line_hash", "length", "agree", F.xxhash64("doublings", "band").alias("key")
+    )
+
+
+def _may_be_near(a: str, b: str, similarity: float) -> Column:
+    """Whether two lines, whose columns begin with a and b, are close in length and agree in enough minima."""
+    other = F.lit(0)
+    for i in range(MINIMA // 8):
+        x = F.col(f"{a}agree.a{i}").bitwiseXOR(F.col(f"{b}agree.a{i}"))
+        for step, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, step)).bitwiseAND(mask)
+        other = other + F.bit_count(x)
+    short, long = F.least(f"{a}length", f"{b}length"), F.greatest(f"{a}length", f"{b}length")
+    return (short >= similarity * long - 1e-9) & (other <= MINIMA - LEAST_AGREEING)
 
 
 def similar_links(pairs: DataFrame, texts: DataFrame, where: DataFrame, similarity: float) -> DataFrame:
@@ -93,38 +115,38 @@ def similar_links(pairs: DataFrame, texts: DataFrame, where: DataFrame, similari
     return both.withColumn("most", most).where("levenshtein(a_line, b_line, most) >= 0").select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, text_hash, line_nos): the lines of each document that repeat an earlier one.
 
     Lines are numbered from 0. Earlier means a smaller doc_id (null first), then
-    text_hash, then line number. Lines of fewer than `least_words` words repeat
-    only lines with the same words.
+    text_hash, then line number. Lines repeat when they are equal or have at least
+    that edit similarity; a few pairs with edits all over the line may be missed.
     """
     texts = saved(text_lines(docs).withColumn("line_hash", F.unhex(F.md5("line"))), "text_lines")
-    long = F.size(F.split("line", " ")) >= least_words
-    brief = texts.where(~long).drop("line").withColumn("bits", F.lit(None).cast("long"))
-    lines = saved(with_simhash(texts.where(long)).unionByName(brief), "lines")
+    lines = texts.drop("line")
     place = F.struct("doc_id", "text_hash", "line_no")
-    distinct = saved(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.min("bits").alias("bits")), "distinct_lines")
-
-    keyed = distinct.where("bits is not null").select("line_hash", "bits", _blocks(F.col("bits")).alias("key"))
-    one = keyed.groupBy("key").agg(F.min("bits").alias("one_bits"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = saved(keyed.join(saved(one, "shared_blocks"), "key"), "lines_sharing_blocks")
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_BITS
-    ones = shared.where("bits = one_bits").groupBy("key").agg(F.min("line_hash").alias("a"))
-    firsts = shared.where(near("bits", "one_bits")).join(ones, "key").select("a", F.col("line_hash").alias("b")).where("a != b").distinct()
+    distinct = saved(lines.groupBy("line_hash").agg(F.min(place).alias("first")), "distinct_lines")
+
+    keyed = with_bands(texts, similarity)
+    several = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = saved(keyed.join(saved(several, "shared_bands"), "key"), "lines_sharing_bands")
+    ones = shared.groupBy("key").agg(F.min(F.struct("line_hash", "length", "agree")).alias("one")).select("key", "one.*")
+    ones = ones.toDF("key", "one_line_hash", "one_length", "one_agree")
+    firsts = shared.join(ones, "key").where((F.col("line_hash") != F.col("one_line_hash")) & _may_be_near("", "one_", similarity))
+    firsts = saved(firsts.select(F.col("one_line_hash").alias("a"), F.col("line_hash").alias("b")).distinct(), "first_pairs")
     links = saved(similar_links(firsts, texts, distinct, similarity), "line_links")
 
     groups = connected_components(links).toDF("line_hash", "root")
     root = F.xxhash64(F.coalesce("root", "line_hash")).alias("root")
-    left = shared.join(groups, "line_hash", "left").select("key", "bits", "line_hash", root)
-    # Only blocks with lines of several groups are left. Each pair from two groups has a line outside the block's largest.
+    left = shared.join(groups, "line_hash", "left").select("key", "length", "agree", "line_hash", root)
+    # Only bands with lines of several groups are left. Each pair from two groups has a line outside the band's largest.
     sizes = left.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
     left = saved(left.join(sizes.where("groups > 1").drop("groups"), "key"), "lines_apart")
-    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("bits", "line_hash", "root", "largest")]) for s in "ab")
-    apart = a.where("a_root != a_largest").join(b, "key").where((F.col("a_root") != F.col("b_root")) & near("a_bits", "b_bits"))
+    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("length", "agree", "line_hash", "root", "largest")]) for s in "ab")
+    apart = a.where("a_root != a_largest").join(b, "key").where((F.col("a_root") != F.col("b_root")) & _may_be_near("a_", "b_", similarity))
     rest = apart.select(F.least("a_line_hash", "b_line_hash").alias("a"), F.greatest("a_line_hash", "b_line_hash").alias("b")).distinct()
-    more = similar_links(saved(rest.join(firsts, ["a", "b"], "left_anti"), "line_pairs"), texts, distinct, similarity)
+    tried = firsts.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = similar_links(saved(rest.join(tried, ["a", "b"], "left_anti"), "line_pairs"), texts, distinct, similarity)
 
     roots = connected_components(links.union(more)).toDF("line_hash", "root")
     placed = distinct.join(roots, "line_hash").select("line_hash", "root", "first")
@@ -134,14 +156,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     return repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos"))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, count: str = "lines_removed") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, count: str = "lines_removed") -> DataFrame:
     """The documents, all columns, without lines that repeat an earlier one; see repeated_lines.
 
     Adds the number of lines removed as the column `count`. Other lines stay as they are, lines without a word too. A
     document may end up without any line; its text is then empty. Null texts stay
     null. Rows with the same doc_id and text are one document and treated alike.
     """
-    found = saved(repeated_lines(docs, similarity, least_words), "repeated_lines").toDF("_doc_id", "_text_hash", "_line_nos")
+    found = saved(repeated_lines(docs, similarity), "repeated_lines").toDF("_doc_id", "_text_hash", "_line_nos")
     both = docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_line_nos", i))
     text = F.when(F.col("_line_nos").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.line_dedup import BITS, MOST_BITS, remove_repeated_lines, with_simhash
+from staylens.llm.line_dedup import remove_repeated_lines
 
 
 def distance(a, b):
@@ -24,17 +24,7 @@ def normal(line):
     return re.sub(r"[^\w]+|_", " ", line.lower()).strip()
 
 
-def test_simhash_is_the_majority_of_each_bit(spark):
-    rng = random.Random(3)
-    rows = [(" ".join(rng.choices("abcdefghij", k=k)),) for k in (1, 2, 3, 10, 301, 511, 512, 513, 3000)]
-    lines = spark.createDataFrame(rows * 3, "line string").withColumn("words", F.split("line", " "))  # equal rows, too
-    got = with_simhash(lines).withColumn("h", F.transform("words", lambda w: F.xxhash64(w))).collect()
-    assert len(got) == 3 * len(rows)
-    for r in got:
-        assert r["bits"] == sum(1 << i for i in range(BITS) if 2 * sum(h >> i & 1 for h in r["h"]) > len(r["h"]))
-
-
-def expected(spark, rows):
+def expected(rows):
     """What stays of each text: of connected lines the first one, by brute force."""
     places = {}
     for i, text in sorted(rows):
@@ -42,12 +32,11 @@ def expected(spark, rows):
             if normal(line):
                 places.setdefault(normal(line), []).append((i, n))
     lines = list(places)
-    bits = {r[0]: r[1] for r in with_simhash(spark.createDataFrame([(x, x) for x in lines], "x string, line string")).collect()} if lines else {}
     root = {x: x for x in lines}
     find = lambda x: x if root[x] == x else find(root[x])
     for i, a in enumerate(lines):
         for b in lines[:i]:
-            if min(len(a.split()), len(b.split())) >= 5 and (bits[a] ^ bits[b]).bit_count() <= MOST_BITS and distance(a, b) <= 0.2 * max(len(a), len(b)):
+            if abs(len(a) - len(b)) <= 0.2 * max(len(a), len(b)) and distance(a, b) <= 0.2 * max(len(a), len(b)):
                 root[find(a)] = find(b)
     groups = {}
     for x in lines:
@@ -56,10 +45,15 @@ def expected(spark, rows):
     return {i: text and "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in gone) for i, text in rows}, gone
 
 
-def test_matches_a_comparison_of_all_lines(spark, documents):
+def test_matches_a_comparison_of_all_lines(documents):
     rng = random.Random(5)
-    words = [f"word{i}" for i in range(300)]
-    lines = [" ".join(rng.choices(words, k=rng.choice([1, 3, 30, 45]))) for _ in range(25)]
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 10))) for i in range(300)]
+    lines = [" ".join(rng.choices(words, k=k)) for k in (1, 3, 4, 7, 10, 12, 15, 20, 30, 45) * 3]
+    for line in lines[3:]:  # one word in ten is another one
+        own = line.split()
+        for i in rng.sample(range(len(own)), max(1, len(own) // 10)):
+            own[i] = rng.choice(words)
+        lines.append(" ".join(own))
     for line in lines[:8] + [lines[0]] * 40:  # many variants of one line
         own = line.split()
         own[rng.randrange(len(own))] += rng.choice("xyz")
@@ -68,15 +62,15 @@ def test_matches_a_comparison_of_all_lines(spark, documents):
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(1, 9)))) for i in range(40)] + [(40, None), (41, ""), (42, "only here\n\n--\n")]
     docs = documents([t for _, t in rows]).withColumn("lines_removed", F.lit("x")).withColumn("line_hash", F.lit(1))
     got = remove_repeated_lines(docs).collect()
-    texts, gone = expected(spark, rows)
+    texts, gone = expected(rows)
     assert {r["doc_id"]: r["text"] for r in got} == texts
     assert sum(r["lines_removed"] for r in got) == len(gone) and len(got) == len(rows)
 
 
 @pytest.mark.parametrize("texts", [[], [None, None], ["", "\n\n"], ["same line of five words\nsame line of five words"] * 2])
-def test_odd_tables(spark, documents, texts):
+def test_odd_tables(documents, texts):
     rows = list(enumerate(texts))
-    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(texts)).collect()} == expected(spark, rows)[0]
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(texts)).collect()} == expected(rows)[0]
 
 
 def test_rows_without_an_id(documents):
@@ -88,3 +82,11 @@ def test_words_that_differ_in_a_vowel_sign_are_not_equal(documents):
     day, poor = "\u0926\u093f\u0928", "\u0926\u0940\u0928"
     got = remove_repeated_lines(documents([day, poor, day + "!"])).collect()
     assert sorted(r["text"] for r in got) == ["", day, poor]
+
+
+@pytest.mark.parametrize("line, near, other", [
+    ("Click here to subscribe", "Click here to subscribe now", "Click there for the terms"),
+    ("\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed", "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u5b66\u6821", "\u660e\u5929\u4f1a\u4e0b\u96e8\u8bf7\u5e26\u597d\u96e8\u4f1e"),
+])
+def test_short_lines_and_lines_without_spaces(documents, line, near, other):
+    assert sorted(r["text"] for r in remove_repeated_lines(documents([line, near, other])).collect()) == sorted(["", line, other])
