@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import quality_cnn
-from staylens.llm.quality_cnn import PART, WINDOW, ByteNetwork, score_quality, spread_chunks, train_quality
+from staylens.llm.quality_cnn import PART, WINDOW, ByteNetwork, score_quality, text_chunks, train_quality
 
 
 def plain_score(n, text):
@@ -28,11 +28,22 @@ def test_whole_text_is_scored(text, monkeypatch):
     assert n.score(text) == pytest.approx(plain_score(n, text), abs=1e-4)
 
 
-def test_chunks_are_spread_over_the_text():
+def test_chunks_cover_the_text():
     text = "".join(f"{i:07d} " for i in range(2000))
-    found = spread_chunks(text, 5)
-    assert len(found) == 5 and found[0].startswith(b"0000000") and b"0001999" in found[-1]
-    assert spread_chunks(None) == [b"\0"] and spread_chunks("ab") == [b"ab"]
+    found = text_chunks(text)
+    assert b"".join(c[:PART] for c in found[:-1]) + found[-1] == text.encode()
+    assert text_chunks(None) == [b"\0"] and text_chunks("ab") == [b"ab"]
+
+
+def test_learns_from_whole_texts(spark, documents, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ByteNetwork, "train", lambda self, texts, labels: seen.append([len(t) for t in texts]))
+    docs = documents(["x" * 100 * PART, "y" * 50 * PART])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    train_quality(docs, labels)
+    monkeypatch.setattr(quality_cnn, "SAMPLE_BYTES", 1)
+    train_quality(docs, labels)
+    assert seen[0] == [99, 49] and seen[1] in ([99], [49])
 
 
 def test_learns_a_pattern():
