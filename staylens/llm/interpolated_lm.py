@@ -99,7 +99,7 @@ def _totals(questions: list[bytes]) -> list[bytes]:
     answers = []
     for q in range(len(questions)):
         answers.append(b"".join(x.to_bytes(8, "big") for x in summary) + b"".join(
-            len(p).to_bytes(8, "little") + p for p in (pack(np.concatenate([words[q], pairs[q]])) for words, pairs in found)
+            len(p).to_bytes(8, "little") + p for p in (pack(np.concatenate([words[q], pairs[q]]), np.uint64) for words, pairs in found)
         ))
         summary = 0, 0, 0
     return answers
@@ -169,7 +169,7 @@ def score_documents(docs: DataFrame, keep: list[str], held_out: str = "held_out"
         for owner, data in zip(right.column("owner").to_pylist(), right.column("answer").to_pylist()):
             words, pairs = at[owner]
             for k, part in enumerate(_parts(data[24:])):
-                found = unpack(part)
+                found = unpack(part, np.uint64)
                 counts[0][k, words], counts[1][k, pairs] = found[: len(words)], found[len(words) :]
         return tokens, *counts
 

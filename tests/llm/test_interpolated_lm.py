@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import word_chunks
-from staylens.llm.interpolated_lm import _learn_weights, score_documents
+from staylens.llm.interpolated_lm import _learn_weights, _parts, _question, _totals, score_documents
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,3 +67,10 @@ def test_better_than_the_base_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("held_out", F.col("doc_id") % 10 == 3)
     got = score_documents(docs, ["doc_id", "held_out"]).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert got[0] > got[1]
+
+
+def test_totals_beyond_32_bits():
+    """Two chunks with three billion times the same word and pair."""
+    key, n = np.array([7], np.uint64), np.array([3_000_000_000])
+    for answer in _totals([_question([key, key], [n, n], deleted=False)] * 2):
+        assert word_chunks.unpack(_parts(answer[24:])[0], np.uint64).tolist() == [6_000_000_000] * 2
