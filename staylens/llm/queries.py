@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, interpolated_lm, language_id, line_dedup, multiset_hash, quality_cnn, simhash_dedup, token_store, unigram_count, word_bpe
+from staylens.llm import (
+    decontamination,
+    filter_audit,
+    interpolated_lm,
+    language_id,
+    line_dedup,
+    merkle_manifest,
+    multiset_hash,
+    piece_bpe,
+    quality_cnn,
+    simhash_dedup,
+    token_store,
+    unigram_count,
+    word_bpe,
+)
 from staylens.sources.store import work_folder
 from staylens.sources.tables import read_table
 
@@ -79,3 +94,27 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_folder(spark, "tokens")
     token_store.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder, end=2)
     return token_store.read_tokens(spark, folder)
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and checksums of every document's ids in a vocabulary of merged pieces, and of their decoded text."""
+    found = piece_bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), ["doc_id"])
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes in every language, for every order in which they can run."""
+    return filter_audit.filter_interactions(*(read_table(spark, tables_dir, name) for name in ("documents", "labels")))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle tree over all documents, tried out: a third of them are checked with a text in lower case."""
+    docs = read_table(spark, tables_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf, changed = (merkle_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text) for text in (F.col("text"), lower))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(_remainder(3) == 0, changed).alias("changed_leaf"))
+    found = merkle_manifest.manifest(leaves, "lang", ["doc_id"], "leaf")
+    proof = F.sha2(merkle_manifest.proof_text(F.col("proof")), 256).alias("proof_sha256")
+    root = merkle_manifest.folded(F.coalesce("changed_leaf", "leaf"), F.col("proof")).alias("folded_root")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, root).withColumn("verified", F.col("folded_root") == F.col("root"))
