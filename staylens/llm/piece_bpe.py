@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import heapq
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -29,37 +30,56 @@ from staylens.llm.batches import pieces
 
 SPACE = "▁"  # stands for a space in the pieces; each text gets one in front
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Words whose ids a task remembers; then it starts anew.
-REMEMBERED = 200_000
+#: A task remembers the ids of at least as many words as this, the last ones it met, and at most of twice as many.
+REMEMBERED = 400_000
+#: Up to this length the agenda is a plain list: the best of a few pairs is found faster than a heap is kept.
+SHORT = 32
+_PLACE, _SIZE = 32, 8  # bits for a pair's place in the word and for its length
 
 
-def merge_symbols(word: str, scores: dict[str, float]) -> list[str]:
+def merge_orders(scores: dict[str, float]) -> dict[str, int]:
+    """The keys by which the agenda is sorted: the rank of each piece's score, room for a place, and its length."""
+    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    return {piece: ranks[score] << _PLACE + _SIZE | len(piece) for piece, score in scores.items() if 1 < len(piece) < 1 << _SIZE}
+
+
+def merge_symbols(word: str, orders: dict[str, int]) -> list[str]:
     """The symbols left when no two neighbours of the word can be joined any more."""
-    symbols: list[str | None] = list(word)
-    right = list(range(1, len(word) + 1))
-    left = list(range(-1, len(word) - 1))
-    agenda: list[tuple[float, int, str]] = []
-
-    def propose(i: int) -> None:
-        if i >= 0 and right[i] < len(symbols):
-            joined = symbols[i] + symbols[right[i]]
-            if joined in scores:
-                heapq.heappush(agenda, (-scores[joined], i, joined))
-
-    for i in range(len(word)):
-        propose(i)
+    return _merge_short(word, orders) if len(word) <= SHORT else _merge_long(word, orders)
+
+
+def _merge_short(word: str, orders: dict[str, int]) -> list[str]:
+    symbols, order, never = list(word), orders.get, 1 << 62
+    agenda = [order(a + b, never) for a, b in zip(word, word[1:])]
+    while agenda and (key := min(agenda)) < never:
+        i = agenda.index(key)
+        joined = symbols[i] = symbols[i] + symbols.pop(i + 1)
+        del agenda[i]
+        if i < len(agenda):
+            agenda[i] = order(joined + symbols[i + 1], never)
+        if i:
+            agenda[i - 1] = order(symbols[i - 1] + joined, never)
+    return symbols
+
+
+def _merge_long(word: str, orders: dict[str, int]) -> list[str]:
+    n, order = len(word), orders.get
+    ends = list(range(1, n + 1))  # where the symbol that starts at a place ends; 0 if none starts there
+    starts = list(range(-1, n))  # where the symbol that ends at a place starts
+    agenda = [key | i << _SIZE for i in range(n - 1) if (key := order(word[i : i + 2])) is not None]
+    heapq.heapify(agenda)
     while agenda:
-        _, i, joined = heapq.heappop(agenda)
-        j = right[i] if symbols[i] is not None else len(symbols)
-        if j == len(symbols) or len(symbols[i]) + len(symbols[j]) != len(joined):
+        key = heapq.heappop(agenda)
+        i = key >> _SIZE & (1 << _PLACE) - 1
+        middle, end = ends[i], i + (key & (1 << _SIZE) - 1)
+        if not 0 < middle < n or ends[middle] != end:
             continue  # one of the two has been joined with another neighbour
-        symbols[i], symbols[j] = joined, None
-        right[i] = right[j]
-        if right[i] < len(symbols):
-            left[right[i]] = i
-        propose(left[i])
-        propose(i)
-    return [s for s in symbols if s is not None]
+        ends[i], ends[middle], starts[end] = end, 0, i
+        if i and (key := order(word[starts[i] : end])) is not None:
+            heapq.heappush(agenda, key | starts[i] << _SIZE)
+        if end < n and (key := order(word[i : ends[end]])) is not None:
+            heapq.heappush(agenda, key | i << _SIZE)
+    return [word[i:end] for i, end in enumerate(ends) if end]
 
 
 class PieceTable:
@@ -70,7 +90,7 @@ class PieceTable:
         every = range(own.get_piece_size())
         plain = [i for i in every if not (own.is_unknown(i) or own.is_control(i) or own.is_byte(i) or own.is_unused(i))]
         self.ids = {own.id_to_piece(i): i for i in plain}
-        self.scores = {own.id_to_piece(i): own.get_score(i) for i in plain}
+        self.orders = merge_orders({own.id_to_piece(i): own.get_score(i) for i in plain})
         self.bytes = {int(own.id_to_piece(i)[3:5], 16): i for i in every if own.is_byte(i)}
         self.surface = [b""] * len(every)  # what each id stands for
         for piece, i in self.ids.items():
@@ -84,7 +104,7 @@ class PieceTable:
 
     def encode(self, word: str) -> list[int]:
         found: list[int] = []
-        for symbol in merge_symbols(word, self.scores):
+        for symbol in merge_symbols(word, self.orders):
             known = self.ids.get(symbol)
             found += [self.bytes[b] for b in symbol.encode()] if known is None else [known]
         return found
@@ -103,25 +123,25 @@ class PieceTable:
 
 
 @functools.lru_cache(maxsize=1)
-def _table(content: bytes) -> tuple[PieceTable, dict[str, bytes], dict[str, str]]:
-    return PieceTable(content), {}, {}
-
-
 def _text_encoder(content: bytes) -> Callable[[list], tuple[list[bytes], list[str]]]:
     """A function from texts to the ids of each (32-bit integers) and what they decode to."""
-    table, ids, decoded = _table(content)
+    table = PieceTable(content)
+    known: dict[str, tuple[bytes, str]] = {}
+    before: dict[str, tuple[bytes, str]] = {}
 
     def encode(texts: list) -> tuple[list[bytes], list[str]]:
+        nonlocal known, before
+        if len(known) >= REMEMBERED:
+            known, before = {}, known
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(ids) >= REMEMBERED:
-            ids.clear()
-            decoded.clear()
-        new = list({w for words in split for w in words if w not in ids})
-        found = [table.encode(w) for w in new]
-        table.check(new, found)
-        ids.update((w, np.array(f, np.int32).tobytes()) for w, f in zip(new, found))
-        decoded.update((w, table.decode(f)) for w, f in zip(new, found))
-        return [b"".join([ids[w] for w in words]) for words in split], ["".join([decoded[w] for w in words])[1:] for words in split]
+        missing = {w for words in split for w in words if w not in known}
+        known.update((w, before[w]) for w in missing if w in before)
+        new = [w for w in missing if w not in before]
+        ids = [table.encode(w) for w in new]
+        table.check(new, ids)
+        known.update((w, (array("i", i).tobytes(), table.decode(i))) for w, i in zip(new, ids))
+        found = [[known[w] for w in words] for words in split]
+        return [b"".join([f[0] for f in words]) for words in found], ["".join([f[1] for f in words])[1:] for words in found]
 
     return encode
 

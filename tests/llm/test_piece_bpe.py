@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from staylens.llm import piece_bpe
-from staylens.llm.piece_bpe import PieceTable, encode_documents, merge_symbols
+from staylens.llm.piece_bpe import PieceTable, encode_documents, merge_orders
 from staylens.llm.queries import tokenizer_file
 
 PATH = tokenizer_file("piece_bpe_32k.model")
@@ -31,28 +31,36 @@ def test_matches_the_library(documents, monkeypatch):
         assert (r["ids"], r["decoded"]) == (ids, LIBRARY.decode(ids)), r["doc_id"]
 
 
+with open(PATH, "rb") as file:
+    MODEL = file.read()
+TABLE = PieceTable(MODEL)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.one_of(st.sampled_from("  ▁aeinrst.\n0"), st.characters(exclude_categories=["Cs"])), max_size=60))
 def test_any_text(text):
-    with open(PATH, "rb") as file:
-        ids, decoded = piece_bpe._text_encoder(file.read())([text])
+    ids, decoded = piece_bpe._text_encoder(MODEL)([text])
     expected = LIBRARY.encode(text)
     assert memoryview(ids[0]).cast("i").tolist() == expected and decoded[0] == LIBRARY.decode(expected)
+    assert piece_bpe._merge_short(text, TABLE.orders) == piece_bpe._merge_long(text, TABLE.orders)
 
 
 def test_the_best_pair_is_joined_first():
-    assert merge_symbols("abc", {"ab": -2.0, "bc": -1.0}) == ["a", "bc"]
-    assert merge_symbols("abab", {"ab": -2.0, "ba": -2.0, "abab": -3.0}) == ["abab"]
-    assert merge_symbols("aaa", {"aa": -1.0}) == ["aa", "a"]
-    assert merge_symbols("", {}) == []
+    def joined(word, scores):
+        short = piece_bpe._merge_short(word, merge_orders(scores))
+        assert short == piece_bpe._merge_long(word, merge_orders(scores))
+        return short
+
+    assert joined("abc", {"ab": -2.0, "bc": -1.0}) == ["a", "bc"]
+    assert joined("abab", {"ab": -2.0, "ba": -2.0, "abab": -3.0}) == ["abab"]
+    assert joined("aaa", {"aa": -1.0}) == ["aa", "a"]
+    assert joined("", {}) == []
 
 
 def test_a_difference_from_the_library_is_an_error():
-    with open(PATH, "rb") as file:
-        table = PieceTable(file.read())
-    table.check(["▁the", "▁"], [table.encode("▁the"), table.encode("▁")])
+    TABLE.check(["▁the", "▁"], [TABLE.encode("▁the"), TABLE.encode("▁")])
     with pytest.raises(ValueError):
-        table.check(["▁the"], [[1]])
+        TABLE.check(["▁the"], [[1]])
 
 
 def test_no_documents(documents):
