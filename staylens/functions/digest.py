@@ -73,7 +73,8 @@ def json_double(c: Column) -> Column:
     This is plain integer arithmetic, no decimal cast and no regular
     expression. Whole values from 1e15 up to 1e16 print as plain integers
     with '.0'; beyond that Java's shortest digits are written with Python's
-    exponent layout ('1e+17', '-3.07e+18'). Any other double falls back to
+    exponent layout ('1e+17', '-3.07e+18'). Fractions in that range get no
+    exponent either ('1000000000000103.4'). Any other double falls back to
     Java's shortest form, which agrees with Python's between 1e-3 and 1e7.
     """
     h = F.rint(c * 100)
@@ -100,6 +101,7 @@ def json_double(c: Column) -> Column:
         F.when(c.isNull(), F.lit("null"))
         .when(two_places, fixed)
         .when(big & (F.abs(c) < F.lit(1e16)) & (F.rint(c) == c), plain_whole)
+        .when(big & (F.abs(c) < F.lit(1e16)), F.regexp_replace(java, r"\.([0-9]{15})([0-9]+)E15$", "$1.$2"))
         .when(big & java.contains("E"), python_exponent)
         .otherwise(java)
     )

@@ -27,6 +27,7 @@ INSTANT_BOOKABLE_TRUE = ("t", "true", "1", "yes", "y")
 UNKNOWN = "inconnu"
 
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_PRICE_TEXT = r"\A\$?(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?:\.[0-9]{1,2})?\z"
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
@@ -63,6 +64,20 @@ def scrape_month(c: str | Column) -> Column:
     return F.trunc(scrape_date(c), "month")
 
 
+def export_date(source_file: str | Column = "source_file") -> Column:
+    """The date D of an export file named like '.../listings_D_....csv'."""
+    return F.try_to_date(F.regexp_extract(_col(source_file), r"listings_([0-9]{4}-[0-9]{2}-[0-9]{2})_", 1), "yyyy-MM-dd")
+
+
+def price(c: str | Column = "price") -> Column:
+    """A price like '$1,234.00' as an exact decimal: an optional '$', digits, plain or in groups of three, and cents.
+
+    Anything else gives null, and so does a price of more than 24 digits.
+    """
+    c = _col(c)
+    return F.when(c.rlike(_PRICE_TEXT), F.regexp_replace(c, "[$,]", "").try_cast("decimal(26,2)"))
+
+
 def neighbourhood(c: str | Column = "neighbourhood_cleansed") -> Column:
     """Neighbourhood label, with 'inconnu' standing for a missing one."""
     return F.coalesce(_col(c), F.lit(UNKNOWN))

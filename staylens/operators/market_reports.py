@@ -62,6 +62,34 @@ def _unavailability_by(listings: DataFrame, key: str) -> DataFrame:
     )
 
 
+def unavailability_sums(listings: DataFrame, key: str = "room_type") -> DataFrame:
+    """What the unavailability report is made of: per month and key, listings (n), and the sum and count of each rate.
+
+    The sums of two sets of listings add up to those of both, see merged_sums.
+    """
+    rated = listings.select(scrape_month("calendar_last_scraped").alias("mois_scraping"), key, *rate_columns())
+    sums = []
+    for n in AVAILABILITY_HORIZONS:
+        rate = hundredths(f"unavailability_rate_{n}_pct")
+        sums += [F.sum(rate).alias(f"sum_{n}"), F.count(rate).alias(f"count_{n}")]
+    return rated.groupBy("mois_scraping", key).agg(F.count(F.lit(1)).alias("n"), *sums)
+
+
+def merged_sums(sums: DataFrame, more: DataFrame, sign: int = 1, key: str = "room_type") -> DataFrame:
+    """The sums with those of more listings added, or taken away with sign = -1; groups without listings go."""
+    numbers = [c for c in sums.columns if c not in ("mois_scraping", key)]
+    signed = more.select("mois_scraping", key, *[(F.col(c) * sign).cast(more.schema[c].dataType).alias(c) for c in numbers])
+    total = sums.unionByName(signed).groupBy("mois_scraping", key).agg(*[F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in numbers])
+    return total.where("n > 0")
+
+
+def unavailability_of_sums(sums: DataFrame, key: str = "room_type") -> DataFrame:
+    """The unavailability report from unavailability_sums."""
+    means = [mean_of_hundredths(F.col(f"sum_{n}"), F.col(f"count_{n}")).alias(f"taux_moyen_indisponibilite_{n}_pct") for n in AVAILABILITY_HORIZONS]
+    report = sums.select("mois_scraping", key, F.col("n").alias("nombre_annonces"), *means)
+    return report.orderBy(F.asc_nulls_first("mois_scraping"), F.asc_nulls_first(key))
+
+
 def unavailability_by_room_type(listings: DataFrame) -> DataFrame:
     """Per scrape month and room type: listings and mean unavailability per horizon."""
     return _unavailability_by(listings, "room_type")

@@ -117,17 +117,13 @@ def calendar_changes(listings: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(store: DataFrame, changes: DataFrame, replace_unchanged: bool = False) -> DataFrame:
-    """The store after upserting source rows: never deletes, one row per key.
-
-    Stored rows of the upserted keys are dropped by an anti join and the
-    source rows appended; other stored rows pass as they are. By default only
-    inserted and replaced keys are upserted, so an unchanged key keeps its
-    stored row. With replace_unchanged every source key takes its source
-    row, which differs only where a stored row no longer matches its digest.
+def apply_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """The store after upserting the inserted and replaced rows of `changes`: never deletes, one row per key.
+
+    Every other stored row passes as it is, also one whose digest is unchanged
+    although its values no longer match it.
     """
-    upserted = changes if replace_unchanged else changes.where(F.col("action") != "unchanged")
-    upserted = upserted.select(*STORE_COLUMNS)
+    upserted = changes.where(F.col("action") != "unchanged").select(*STORE_COLUMNS)
     kept = store.select(*STORE_COLUMNS).join(
         upserted.select(*SNAPSHOT_KEY), list(SNAPSHOT_KEY), "left_anti"
     )
@@ -174,6 +170,25 @@ def calendar_hash_audit(store: DataFrame) -> DataFrame:
     )
 
 
+def repaired_store(listings: DataFrame, store: DataFrame) -> DataFrame:
+    """The store with damaged rows restored from the listings, and etat: 'intact', 'restored' or 'unrecoverable'.
+
+    A row is damaged if its digest isn't that of its own values. What it held is known by
+    the digest, so every snapshot that its key ever had is tried, not only the latest.
+    """
+    damaged = calendar_hash_audit(store).select(*SNAPSHOT_KEY, "payload_hash").checkpoint()
+    keys = damaged.select(F.col("listing_id").alias("id"), "calendar_last_scraped")
+    past = with_payload_hash(calendar_snapshots(listings.join(keys, ["id", "calendar_last_scraped"], "left_semi")))
+    lost = [*SNAPSHOT_KEY, "payload_hash"]
+    values = [c for c in STORE_COLUMNS if c not in lost]
+    found = past.join(damaged, lost, "left_semi").groupBy(*lost).agg(F.first(F.struct(*values)).alias("_found"))
+    state = damaged.join(found, lost, "left").withColumn("_damaged", F.lit(True))
+    restored = F.col("_found").isNotNull()
+    etat = F.when(restored, "restored").when(F.col("_damaged"), "unrecoverable").otherwise("intact")
+    columns = [F.when(restored, F.col("_found")[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in STORE_COLUMNS]
+    return store.join(state, lost, "left").select(*columns, etat.alias("etat"))
+
+
 def _sql_int(col: str) -> str:
     return f"(CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+') THEN TRY_CAST({col} AS BIGINT) END)"
 
@@ -231,17 +246,6 @@ SELECT l.listing_id, l.calendar_last_scraped, l.payload_hash, c.payload_hash AS
 FROM ({LATEST_SOURCE_ROWS_SQL}) l LEFT JOIN calendar_store c USING (listing_id, calendar_last_scraped)
 """
 
-# The store after a refresh: stored rows of keys the source does not carry,
-# plus the source's latest row of every source key.
-CALENDAR_SNAPSHOT_REFRESH_SQL = f"""
-WITH latest AS ({LATEST_SOURCE_ROWS_SQL})
-SELECT {", ".join(STORE_COLUMNS)} FROM calendar_store c
-WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.listing_id = c.listing_id
-                  AND l.calendar_last_scraped = c.calendar_last_scraped)
-UNION ALL
-SELECT * FROM latest
-"""
-
 # The store after the upsert of changed keys only: an unchanged key keeps its
 # stored row.
 CALENDAR_UPSERT_SQL = f"""

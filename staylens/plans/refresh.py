@@ -22,7 +22,7 @@ from staylens.operators.snapshots import (
     merge_stats,
     with_payload_hash,
 )
-from staylens.functions.parsing import scrape_month
+from staylens.functions.parsing import export_date, scrape_month
 from staylens.sources.store import VersionedTable
 from staylens.sources.tables import INPUT_ORDER
 
@@ -74,9 +74,9 @@ def merge_into_store(
     checkpoint directory, since the classification, the counters and the
     upsert all read them. A key's month follows from its own scrape date, so
     only the store months the source touches are read and compared; the
-    rest of the store is neither read nor rewritten. Every source key takes
-    its source row, which also repairs a stored row that no longer matches
-    its own digest. before_publish, if given, receives the counters before
+    rest of the store is neither read nor rewritten. Keys whose digest is
+    unchanged keep their stored row, and months without any other key keep
+    their folder. before_publish, if given, receives the counters before
     the new store version is committed.
     """
     source = latest_source_rows(listings).checkpoint()
@@ -91,26 +91,19 @@ def merge_into_store(
     stats = merge_stats(listings, changes).checkpoint()
     if before_publish is not None:
         before_publish(stats)
-    publish_upsert(store, stored, changes, token=token)
+    publish_upsert(store, stored, changes.where(F.col("action") != "unchanged"), token=token)
     return stats
 
 
-def calendar_snapshot_refresh(listings: DataFrame, store: VersionedTable) -> DataFrame:
+def calendar_snapshot_refresh(listings: DataFrame, store: VersionedTable, counters: VersionedTable | None = None) -> DataFrame:
     """Merge the listings' snapshots into `store`; returns the five counters as one row.
 
-    An empty listings table leaves the store untouched.
+    counters: a table that keeps the counters of every merge, if given. An empty listings table leaves the store untouched.
     """
     spark = listings.sparkSession
     if listings.isEmpty():
         return spark.createDataFrame([(0, 0, 0, 0, 0)], ", ".join(f"{c} long" for c in STATS_COLUMNS))
-    return merge_into_store(listings, store)
-
-
-def export_date(source_file: str = "source_file"):
-    """The date D of an export file named like '.../listings_D_....csv'."""
-    return F.try_to_date(
-        F.regexp_extract(F.col(source_file), r"listings_([0-9]{4}-[0-9]{2}-[0-9]{2})_", 1), "yyyy-MM-dd"
-    )
+    return merge_into_store(listings, store, before_publish=counters.append if counters else None)
 
 
 def calendar_history_replay(listings: DataFrame, store: VersionedTable) -> DataFrame:
@@ -120,8 +113,9 @@ def calendar_history_replay(listings: DataFrame, store: VersionedTable) -> DataF
     ordered by export date and each is compared with the previous one (or,
     for the first, with the stored digest). That gives what each export
     inserted, replaced or left unchanged, exactly as merging the exports one
-    after the other would. The store after the last export, where the row of
-    each key's latest export wins, is then written once as a new version.
+    after the other would. The store after the last export is then written once as a
+    new version: a key that any export changed has the row of its latest one.
+    Exports without a single key count too, with zeros.
     """
     spark = listings.sparkSession
     current = store.read()
@@ -146,6 +140,7 @@ def calendar_history_replay(listings: DataFrame, store: VersionedTable) -> DataF
             .when(F.col("_before") != F.col("payload_hash"), F.lit("replaced"))
             .otherwise(F.lit("unchanged")),
         )
+        .withColumn("_changed", F.max(F.col("action") != "unchanged").over(Window.partitionBy(*SNAPSHOT_KEY)))
         .withColumn("_last", F.row_number().over(by_key.orderBy(F.desc("_export"))) == 1)
         .checkpoint()
     )
@@ -153,14 +148,12 @@ def calendar_history_replay(listings: DataFrame, store: VersionedTable) -> DataF
     counts = steps.groupBy(F.col("_export").alias("export_date")).agg(
         *[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "replaced", "unchanged")]
     )
+    every = dated.select(F.col("_export").alias("export_date")).distinct()
+    counts = every.join(counts, "export_date", "left").na.fill(0)
     # One row per export: a window over that small table is fine.
     running = F.sum("inserted").over(Window.orderBy("export_date").rowsBetween(Window.unboundedPreceding, 0))
     report = counts.withColumn("stored_rows", (F.lit(base_rows) + running).cast("long")).orderBy("export_date")
-    latest = steps.where(F.col("_last")).withColumn(
-        "action",
-        F.when(F.col("_stored").isNull(), F.lit("inserted"))
-        .when(F.col("_stored") != F.col("payload_hash"), F.lit("replaced"))
-        .otherwise(F.lit("unchanged")),
-    )
+    # An export may change a key's digest and a later one change it back: the stored row went all the same.
+    latest = steps.where(F.col("_last") & F.col("_changed"))
     publish_upsert(store, current, latest)
     return spark.createDataFrame(report.collect(), report.schema)

@@ -68,7 +68,9 @@ class VersionedTable:
         if self._entries is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._entries = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
         return list(self._entries)
@@ -164,6 +166,18 @@ class VersionedTable:
         self._commit("append", location, df.schema, token, rows)
         return rows
 
+    def share(self, other: VersionedTable, token: str) -> None:
+        """Add the rows that `other` was given under a token, without writing them again."""
+        if token not in self.committed_tokens():
+            entry = next(e for e in other.log() if e["token"] == token)
+            schema = StructType.fromJson(json.loads(entry["schema_json"]))
+            self._commit("append", entry["location"], schema, token, entry["rows"])
+
+    def read_token(self, token: str) -> DataFrame:
+        """The rows that were appended under a token."""
+        entry = next(e for e in self.log() if e["token"] == token)
+        return self.spark.read.schema(StructType.fromJson(json.loads(entry["schema_json"]))).parquet(entry["location"])
+
     def replace_parts(
         self, df: DataFrame, part_col: str, touched: list, keep: dict, token: str | None = None
     ) -> int:

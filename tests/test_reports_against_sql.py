@@ -53,7 +53,7 @@ CASES = {
     "calendar_changes": s.CALENDAR_CHANGES_SQL,
     "calendar_merge_stats": s.CALENDAR_MERGE_STATS_SQL,
     "calendar_upsert": s.CALENDAR_UPSERT_SQL,
-    "calendar_snapshot_refresh": s.CALENDAR_SNAPSHOT_REFRESH_SQL,
+    "calendar_snapshot_refresh": s.CALENDAR_UPSERT_SQL,
     "calendar_hash_audit": s.CALENDAR_HASH_AUDIT_SQL,
     "ensure_table": s.ENSURE_TABLE_SQL,
     "truncate_table": s.TRUNCATE_TABLE_SQL,
