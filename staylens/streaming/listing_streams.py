@@ -24,7 +24,7 @@ from staylens.operators.positions import record_positions
 from staylens.plans.loads import LOADED_COLUMNS
 from staylens.plans.refresh import merge_into_store
 from staylens.sources.csv_records import parse_records
-from staylens.sources.landing import lines_of_text
+from staylens.sources.landing import numbered_lines, text_lines
 from staylens.sources.store import VersionedTable
 from staylens.sources.tables import INPUT_ORDER
 
@@ -45,15 +45,9 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, trigger
 
 
 def export_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Whole texts of the CSV files landing directly in `folder`, oldest first."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", "*.csv")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
+    """Lines of the CSV files landing directly in `folder`, oldest file first; a batch holds whole files."""
+    reader = spark.readStream.option("pathGlobFilter", "*.csv").option("maxFilesPerTrigger", files_per_batch)
+    return text_lines(reader, folder)
 
 
 def load_export_stream(
@@ -74,10 +68,11 @@ def load_export_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = table.log()
+        lines = numbered_lines(batch)
         if versions:
             loaded = table.read().select(F.col("source_file").alias("path")).distinct()
-            batch = batch.join(loaded, "path", "left_anti")
-        parsed = parse_records(lines_of_text(batch)).withColumnRenamed("path", "source_file").checkpoint()
+            lines = lines.join(loaded, "path", "left_anti")
+        parsed = parse_records(lines).withColumnRenamed("path", "source_file").checkpoint()
         if versions and parsed.isEmpty():
             return
         offset = (versions[-1]["version"] if versions else 0) * BATCH_SPAN
