@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import approximate, listing_reports, market_reports, quality, snapshots
+from staylens.operators import approximate, history, listing_reports, market_reports, prices, quality, snapshots
 from staylens.plans import loads, refresh, storage
+from staylens.plans.drops import MarketTables
 from staylens.sources import csv_records, landing, tables
 from staylens.sources.store import VersionedTable, work_folder
 from staylens.streaming import listing_streams
@@ -139,6 +140,34 @@ def top_reviewed_per_neighbourhood(spark: SparkSession, tables_dir: str) -> Data
     return market_reports.top_reviewed_per_neighbourhood(_listings(spark, tables_dir))
 
 
+def neighbourhood_month_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.neighbourhood_month_price_summary(_listings(spark, tables_dir))
+
+
+def host_income_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.host_income_ranking(_listings(spark, tables_dir))
+
+
+# --- listings from export to export ---------------------------------------------------------
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.listing_history(_listings(spark, tables_dir))
+
+
+def neighbourhood_listing_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.neighbourhood_listing_turnover(_listings(spark, tables_dir))
+
+
+def listing_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filled listings, written to their own table; how many values were filled is kept beside it."""
+    work = work_folder(spark, "filled_listings")
+    table = VersionedTable(spark, f"{work}/listings")
+    table.replace(history.listing_gap_fill(_listings(spark, tables_dir)))
+    VersionedTable(spark, f"{work}/filled_values").replace(history.filled_values(table.read()))
+    return table.read()
+
+
 # --- approximate --------------------------------------------------------------------------
 
 
@@ -246,6 +275,10 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_records.parse_records(lines.where(F.col("path") == first)).drop("path")
 
 
+def landing_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.file_validation(tables.export_lines(spark, tables_dir))
+
+
 def listing_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = VersionedTable(spark, work_folder(spark, "listings"))
     files = tables.export_files(spark, tables_dir)
@@ -255,7 +288,7 @@ def listing_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the drop's CSV files in name order into a listings table that already has rows."""
+    """Load the drop's CSV files in name order into a listings table."""
     table = VersionedTable(spark, work_folder(spark, "listings"))
     files = tables.export_files(spark, tables_dir)
     lines = tables.export_lines(spark, tables_dir)
@@ -320,11 +353,30 @@ def listing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after the merge; its five counters are kept in a table beside it."""
     store = _adopted_store(spark, tables_dir)
-    refresh.calendar_snapshot_refresh(_listings(spark, tables_dir), store)
+    counters = VersionedTable(spark, f"{store.root}/counters")
+    refresh.calendar_snapshot_refresh(_listings(spark, tables_dir), store, counters)
     return store.read()
 
 
+def calendar_store_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repaired store, written as a new version; rows that can't be restored get their own table too."""
+    work = work_folder(spark, "store_repair")
+    repaired = VersionedTable(spark, f"{work}/store")
+    repaired.replace(snapshots.repaired_store(_listings(spark, tables_dir), _store(spark, tables_dir)))
+    VersionedTable(spark, f"{work}/unrecoverable").replace(repaired.read().where("etat = 'unrecoverable'").drop("etat"))
+    return repaired.read()
+
+
+def new_drop_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in the files of the newest drop; returns the unavailability report afterwards."""
+    market = MarketTables(spark, work_folder(spark, "market"))
+    market.start(*(tables.table_path(tables_dir, name) for name in (tables.LISTINGS, tables.SNAPSHOTS)))
+    market.take_in(tables.export_lines(spark, tables_dir))
+    return market.report()
+
+
 def calendar_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.calendar_history_replay(_listings(spark, tables_dir), _adopted_store(spark, tables_dir))
 
