@@ -490,7 +490,7 @@ def top_reviewed_per_neighbourhood(listings: DataFrame, k: int = 3) -> DataFrame
     """The k most-reviewed listings of each neighbourhood, with their input position."""
     ranked = most_reviewed_per_neighbourhood(listings, k)
     return (
-        attach_row_ids(ranked, listings, _rank_order())
+        attach_row_ids(ranked, listings, ["rang"])
         .select("quartier", F.col("rang").cast("long").alias("rang"), "_row_id", "id", "number_of_reviews_int")
         .orderBy("quartier", "rang")
     )

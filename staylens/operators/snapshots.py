@@ -80,8 +80,8 @@ def calendar_payload_hash(listings: DataFrame) -> DataFrame:
     return with_payload_hash(calendar_snapshots(listings))
 
 
-def latest_source_rows(listings: DataFrame) -> DataFrame:
-    """Hashed snapshot rows, one per key: the one latest in input order.
+def latest_source_rows(listings: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Hashed snapshot rows, one per key: the one latest in input order, with its place if keep_order is set.
 
     A grouped max over (source_file, record_no, row) keeps this a partial
     aggregation: a key repeated many times is reduced on each partition
@@ -90,8 +90,9 @@ def latest_source_rows(listings: DataFrame) -> DataFrame:
     hashed = with_payload_hash(calendar_snapshots(listings, keep_order=True))
     payload = [c for c in STORE_COLUMNS if c not in SNAPSHOT_KEY]
     latest = F.max(F.struct(*INPUT_ORDER, *payload)).alias("_latest")
+    kept = [*payload, *INPUT_ORDER] if keep_order else payload
     return hashed.groupBy(*SNAPSHOT_KEY).agg(latest).select(
-        *SNAPSHOT_KEY, *[F.col(f"_latest.{c}").alias(c) for c in payload]
+        *SNAPSHOT_KEY, *[F.col(f"_latest.{c}").alias(c) for c in kept]
     )
 
 

@@ -331,9 +331,10 @@ def unavailability_report_export(spark: SparkSession, tables_dir: str) -> DataFr
     # and the listings are not aggregated twice.
     report = market_reports.unavailability_by_room_type(_listings(spark, tables_dir)).checkpoint()
     target = work_folder(spark, "unavailability_by_room_type_csv")
-    storage.export_report_csv(
+    written = storage.export_report_csv(
         report, target, order=[F.asc_nulls_first("mois_scraping"), F.asc_nulls_first("room_type")]
-    ).collect()
+    )
+    VersionedTable(spark, f"{target}_exports").append(written)  # location and size, for whoever picks up the file
     return report
 
 
@@ -342,9 +343,10 @@ def bucketed_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined records, written to their own table and read back."""
-    quarantined, _clean = quality.split_quarantine(_listings(spark, tables_dir))
+    """Quarantined records, written to their own table and read back; the clean ones have a table inside its folder."""
+    quarantined, clean = quality.split_quarantine(_listings(spark, tables_dir))
     table = VersionedTable(spark, work_folder(spark, "listing_quarantine"))
+    VersionedTable(spark, f"{table.root}/clean").replace(clean)
     table.replace(quarantined)
     return table.read()
 
@@ -369,10 +371,22 @@ def calendar_store_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repaired.read()
 
 
-def new_drop_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Take in the files of the newest drop; returns the unavailability report afterwards."""
+def _market(spark: SparkSession, tables_dir: str) -> MarketTables:
     market = MarketTables(spark, work_folder(spark, "market"))
     market.start(*(tables.table_path(tables_dir, name) for name in (tables.LISTINGS, tables.SNAPSHOTS)))
+    return market
+
+
+def export_withdrawal(spark: SparkSession, tables_dir: str, export: str = "2024-09-14") -> DataFrame:
+    """Take one export back out of all tables; returns the snapshot store afterwards."""
+    market = _market(spark, tables_dir)
+    market.withdraw(export)
+    return market.store.read()
+
+
+def new_drop_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in the files of the newest drop; returns the unavailability report afterwards."""
+    market = _market(spark, tables_dir)
     market.take_in(tables.export_lines(spark, tables_dir))
     return market.report()
 

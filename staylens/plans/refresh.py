@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from staylens.operators.snapshots import (
     SNAPSHOT_KEY,
     STORE_COLUMNS,
-    apply_changes,
     calendar_snapshots,
     classify_changes,
     latest_source_rows,
@@ -36,33 +35,43 @@ def store_partition(c: str = "calendar_last_scraped"):
     return F.coalesce(F.date_format(scrape_month(c), "yyyy-MM"), F.lit("undated"))
 
 
-def publish_upsert(store: VersionedTable, current: DataFrame, upserted: DataFrame, token: str | None = None) -> None:
-    """Publish the store with `upserted` rows replacing or adding their keys.
+def publish_upsert(
+    store: VersionedTable, current: DataFrame, upserted: DataFrame, token: str | None = None, removed: DataFrame | None = None
+) -> None:
+    """Publish the store with `upserted` rows replacing or adding their keys, and without the keys in `removed`.
 
-    The store is laid out by scrape month. Only the months that receive rows
-    are rewritten: their current rows minus the upserted keys, plus the
-    upserted rows. Every other month keeps its folder. The first upsert of a
-    store that is not laid out yet rewrites it once. Nothing is written when
-    there is no row to upsert.
+    The store is laid out by scrape month. Only the months of these keys
+    are rewritten: their current rows minus the keys, plus the
+    upserted rows. Every other month keeps its folder. The first change of a
+    store that is not laid out yet rewrites it once. Without any key only the
+    token is committed, so that a replay after newer changes applies nothing.
     """
-    upserted = upserted.select(*STORE_COLUMNS)
-    touched = sorted(r[0] for r in upserted.select(store_partition().alias(PART)).distinct().collect())
+    columns = current.columns
+    upserted = upserted.select(*columns)
+    keys = upserted.select(*SNAPSHOT_KEY)
+    if removed is not None:
+        keys = keys.union(removed.select(*SNAPSHOT_KEY))
+    touched = sorted(r[0] for r in keys.select(store_partition().alias(PART)).distinct().collect())
     if not touched:
+        if token is not None:
+            store.mark(token)
         return
     mapping = store.parts()
     if mapping is None:
-        merged = apply_changes(current, upserted.withColumn("action", F.lit("replaced")))
+        old, keep = current, {}
         stored_parts = [r[0] for r in current.select(store_partition().alias(PART)).distinct().collect()]
-        parts = sorted(set(touched) | set(stored_parts))
-        store.replace_parts(merged.withColumn(PART, store_partition()), PART, parts, {}, token=token)
-        return
-    old = store.read_parts(touched)
+        touched = sorted(set(touched) | set(stored_parts))
+    else:
+        old, keep = store.read_parts(touched), {v: f for v, f in mapping.items() if v not in touched}
     rows = upserted
     if old is not None:
-        rows = old.select(*STORE_COLUMNS).join(upserted.select(*SNAPSHOT_KEY), list(SNAPSHOT_KEY), "left_anti")
-        rows = rows.unionByName(upserted)
-    keep = {v: f for v, f in mapping.items() if v not in touched}
-    store.replace_parts(rows.withColumn(PART, store_partition()), PART, touched, keep, token=token)
+        rows = old.select(*columns).join(keys, list(SNAPSHOT_KEY), "left_anti").unionByName(upserted)
+    written = rows.withColumn(PART, store_partition())
+    if removed is not None:  # a month may have lost its last row, and then has no folder
+        written = written.checkpoint()
+        left = {r[0] for r in written.select(PART).distinct().collect()}
+        touched = [m for m in touched if m in left]
+    store.replace_parts(written, PART, touched, keep, token=token)
 
 
 def merge_into_store(

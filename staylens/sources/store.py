@@ -87,7 +87,7 @@ class VersionedTable:
         # appended to is all of its appends.
         entries = self.log()
         last = max((i for i, r in enumerate(entries) if r["kind"] in ("replace", "parts")), default=0)
-        return entries[last:]
+        return [e for e in entries[last:] if e["kind"] != "mark"]
 
     def read(self) -> DataFrame:
         """The current table; raises FileNotFoundError when nothing was published."""
@@ -173,6 +173,11 @@ class VersionedTable:
             schema = StructType.fromJson(json.loads(entry["schema_json"]))
             self._commit("append", entry["location"], schema, token, entry["rows"])
 
+    def mark(self, token: str) -> None:
+        """Commit a token without a change, for work that turned out to have nothing to write."""
+        if token not in self.committed_tokens():
+            self._commit("mark", "", StructType(), token, 0)
+
     def read_token(self, token: str) -> DataFrame:
         """The rows that were appended under a token."""
         entry = next(e for e in self.log() if e["token"] == token)
