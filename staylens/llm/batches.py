@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +28,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def saved_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like saved(), in buckets by a hash of the key: what groups or joins the rows by it later needs no shuffle.
+
+    Each task writes its own rows to files of their buckets, so writing needs none either.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", work_folder(spark, name)).saveAsTable(table)
+    return spark.table(table)
+
+
 def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with at most `most` bytes of text each (or a single row)."""
     if not batch.num_rows:

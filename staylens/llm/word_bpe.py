@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from staylens.llm.word_chunks import ask_owners, dealt, number_of_owners, pack, unpack, word_chunks, word_keys
+from staylens.llm.word_chunks import ask_owners, dealt, owners_by_size, pack, unpack, word_chunks, word_keys
 
 _ENCODED_AT_ONCE = 20_000
 
@@ -69,8 +69,8 @@ def encode_documents(docs: DataFrame, path: str, keep: list[str], more: tuple[st
     no ids and decodes to an empty text.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(path))
-    chunks = word_chunks(docs, keep, lower=False)
-    owners = number_of_owners(docs)
+    chunks = word_chunks(docs, keep, lower=False, in_buckets=True)
+    owners = owners_by_size(chunks)
 
     def ask(batches):
         for batch in batches:

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from staylens.llm.batches import pieces, saved
+from staylens.llm.batches import pieces, saved, saved_by_key
 
 #: A chunk ends with the document that brings it to this many words.
 CHUNK_WORDS = 2_000_000
+OWNER_BYTES = 16 << 20
 
 
 def pack(values: np.ndarray, kind: type = np.uint32) -> bytes:
@@ -40,14 +41,15 @@ def unpack(data: bytes, kind: type = np.uint32) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
-def word_chunks(docs: DataFrame, keep: list[str], lower: bool, apart: str | None = None) -> DataFrame:
+def word_chunks(docs: DataFrame, keep: list[str], lower: bool, apart: str | None = None, in_buckets: bool = False) -> DataFrame:
     """The documents in chunks, written to shared storage.
 
     Columns: chunk (a number, odd for documents put apart), an array of each `keep` column, n_words (packed,
     one count for each document), places (packed, one for each word) and words
     (joined by line breaks). Words are what ASCII white space separates; `lower`
     lower-cases A-Z. A null text has no words. Documents with a true and an other
-    value in the boolean column `apart` get chunks of their own.
+    value in the boolean column `apart` get chunks of their own. With in_buckets, answers
+    can come back to the chunks without a shuffle of the chunks.
     """
     schema = StructType(
         [StructField("chunk", LongType())]
@@ -91,7 +93,8 @@ def word_chunks(docs: DataFrame, keep: list[str], lower: bool, apart: str | None
             yield closed(key, *chunk)
 
     side = docs[apart] if apart else F.lit(False)
-    return saved(docs.select(*keep, docs["text"].alias("_text"), side.alias("_apart")).mapInArrow(run, schema), "word_chunks")
+    chunks = docs.select(*keep, docs["text"].alias("_text"), side.alias("_apart")).mapInArrow(run, schema)
+    return saved_by_key(chunks, "chunk", "word_chunks") if in_buckets else saved(chunks, "word_chunks")
 
 
 def dealt(keys: np.ndarray, owners: int) -> list[np.ndarray]:
@@ -110,6 +113,12 @@ def number_of_owners(df: DataFrame) -> int:
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def owners_by_size(chunks: DataFrame) -> int:
+    """Like number_of_owners, but more for so many words that an owner would get over 16 MB of them."""
+    size = chunks.agg(F.sum(F.length("words"))).first()[0] or 0
+    return max(number_of_owners(chunks), -(-size // OWNER_BYTES))
+
+
 def ask_owners(questions: DataFrame, answer: Callable[[list], list]) -> DataFrame:
     """(chunk, owner, answer) for questions with the columns chunk, owner and question (binary).
 

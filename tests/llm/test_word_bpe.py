@@ -38,6 +38,14 @@ def test_matches_whole_texts(documents, monkeypatch, chunk_words):
         assert r["ids_sha256"] == hashlib.sha256(ids).hexdigest() and r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_only_questions_and_answers_are_shuffled(documents):
+    found = encode_documents(documents(TEXTS), PATH, ["doc_id"])
+    assert found.count() == len(TEXTS)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    left = plan[plan.index("FlatMapCoGroupsInArrow") :].split("FlatMapGroupsInArrow")[0]
+    assert "Bucketed: true" in left and left.count("Exchange hashpartitioning(chunk") <= 1
+
+
 def test_no_documents(documents):
     assert encode_documents(documents([]), PATH, ["doc_id"]).count() == 0
     assert [r["n_tokens"] for r in encode_documents(documents([None, ""]), PATH, ["doc_id"]).collect()] == [0, 0]
