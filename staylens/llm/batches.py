@@ -36,7 +36,7 @@ def saved_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.format("parquet").bucketBy(buckets, key).option("path", work_folder(spark, name)).saveAsTable(table)
+    df.write.format("parquet").option("compression", "zstd").bucketBy(buckets, key).option("path", work_folder(spark, name)).saveAsTable(table)
     return spark.table(table)
 
 

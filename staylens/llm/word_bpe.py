@@ -79,12 +79,12 @@ def encode_documents(docs: DataFrame, path: str, keep: list[str], more: tuple[st
                 parts = [b"\n".join([words[i] for i in at]) for at in dealt(word_keys(words), owners)]
                 asked = [i for i, p in enumerate(parts) if p]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk.as_py()] * len(asked), pa.int64()), pa.array(asked, pa.int32()), pa.array([parts[i] for i in asked], pa.binary())],
+                    [pa.array([chunk.as_py()] * len(asked), pa.int64()), pa.array(asked, pa.int32()), pa.array([pack(np.frombuffer(parts[i], np.uint8), np.uint8) for i in asked], pa.binary())],
                     names=["chunk", "owner", "question"],
                 )
 
     def answer(questions):
-        lists = [q.split(b"\n") for q in questions]
+        lists = [unpack(q, np.uint8).tobytes().split(b"\n") for q in questions]
         distinct = list(set().union(*lists))
         ids = dict(zip(distinct, encode_words(distinct, definition.value)))
         # for each list: how many ids each word has, then all the ids
