@@ -97,7 +97,7 @@ def test_mean_hundredths_is_exact(spark):
 
 def test_json_double_matches_python(spark):
     values = [66.67, 100.0, -40.0, 0.0, 0.5, 12.3, 10000000000.0, -123456789.01, 1e-2, 99.99, None,
-              1e15, 1234567890123456.0, -9999999999999998.0, 1e16, 1e17, -3.0744573456182584e18, 2.5e20]
+              1e15, 1000000000000103.4, -1234567890123456.2, 1234567890123456.0, -9999999999999998.0, 1e16, 1e17, -3.0744573456182584e18, 2.5e20]
     rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", json_double(F.col("x")).alias("j")).collect()
     for r in rows:
         assert r["j"] == json.dumps(r["x"]), r["x"]
