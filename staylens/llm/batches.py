@@ -17,14 +17,14 @@ from staylens.sources.store import work_folder
 PIECE_BYTES = 4 << 20
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """df written as a Parquet table on the shared storage and read again.
 
     Cuts the lineage: later steps survive lost executors and compute nothing twice.
     """
     spark = df.sparkSession
     folder = work_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -2,34 +2,36 @@
 
 Lines are normalised (case, punctuation and spacing do not count). Two lines are
 nearly equal when their edit similarity is high enough. To find such pairs without
-comparing all lines, each line gets 48 minima: the smallest hash of its character
-n-grams in each of 48 orders. Two lines agree in a minimum as often as they share
-n-grams (MinHash), and lines that agree in three minima of a band are compared. N-grams
-need no words, so this works for short lines and for scripts without spaces. Of
-each group of connected lines the first occurrence stays.
+comparing all lines, each line gets a sketch: the smallest hashes of its character
+n-grams. Two neighbours in that order make a key, and lines that share a key are
+compared. N-grams that two lines share are neighbours in both sketches unless another
+one falls between them, so the more the lines have in common, the more keys they share.
+N-grams need no words, so this works for short lines and for scripts without spaces.
+Of each group of connected lines the first occurrence stays.
 
-In a band shared by many lines, all are first compared with one of them. Then
-only lines that are not connected yet are compared with each other, so that a
-thousand variants of a line do not give a million pairs.
+All lines that share a key are first compared with one of them. Then only lines that
+are not connected yet are compared with each other, so that a thousand variants of a
+line do not give a million pairs.
 
 Everything here is made of DataFrame functions.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.batches import saved
 from staylens.llm.components import connected_components
 
-MINIMA, BAND = 48, 3
-#: Lines that agree in fewer minima share too few n-grams to be nearly equal.
-LEAST_AGREEING = 8
-#: Each order of the 32-bit hashes is that of their distance (exclusive or) from one of these, which begin differently.
-_ORDERS = [i << 26 | random.Random(i).getrandbits(26) for i in range(MINIMA)]
+#: Keys of a line; its sketch has one hash more.
+KEYS = 16
+#: Characters of an n-gram, by the least length of a line: an edit changes much of a short line.
+NGRAMS = {0: 2, 16: 3, 32: 6, 128: 10}
+#: Long lines have n-grams enough, so only those that begin with one of these characters count.
+_FIRST = r"[aiou0-9[^\x00-\x7f]]"
+#: Keys shared by several lines are sent to all tasks up to this number (some 100 MB), else joined by a shuffle.
+MOST_SENT = 2_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -37,7 +39,9 @@ def normalised(text: Column) -> Column:
 
     Combining marks stay: many scripts write vowels with them.
     """
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\n]+", " ")
+    other = r"[^a-z0-9\n\p{L}\p{M}\p{N}]"
+    # Most of it is single spaces already; they are not matched.
+    return F.regexp_replace(F.lower(text), f" {other}+|(?! ){other}{other}*", " ")
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -46,69 +50,61 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return row.withColumn("line", F.trim("line")).where("line != ''")
 
 
-def _size(doublings: Column) -> Column:
-    """Characters in an n-gram, for lines of 2 ** doublings characters or more: an edit changes much of a short line."""
-    return F.when(doublings < 4, 2).when(doublings < 5, 3).otherwise(5)
+def _ngram(length: Column) -> Column:
+    size = F.lit(None)
+    for least, n in NGRAMS.items():
+        size = F.when(length >= least, n).otherwise(size)
+    return size
 
 
-def _doublings(length: Column) -> Column:
-    return F.floor(F.log2(length) + 1e-9).cast("int")
+def _sketch(line: Column, ngram: Column) -> Column:
+    """The smallest hashes of the line's n-grams, in ascending order."""
+    around = F.repeat(F.lit(" "), ngram - 1)
+    padded = F.concat(around, line, around)
+    rest = F.concat((ngram - 1).cast("string"), F.lit("}))"))
+    every = F.regexp_extract_all(padded, F.concat(F.lit("(?=(..{"), rest), F.lit(1))
+    some = F.regexp_extract_all(padded, F.concat(F.lit(f"(?=({_FIRST}.{{"), rest), F.lit(1))
+    grams = F.when(ngram < max(NGRAMS.values()), every).otherwise(F.coalesce(F.nullif(some, F.array().cast("array<string>")), every))
+    return F.slice(F.array_sort(F.array_distinct(F.transform(grams, lambda gram: F.hash(gram)))), 1, KEYS + 1)
 
 
-def with_bands(lines: DataFrame, similarity: float) -> DataFrame:
-    """(line_hash, length, agree, key) for each distinct line (columns line_hash, line) and band.
+def distinct_lines(texts: DataFrame, similarity: float) -> DataFrame:
+    """(id, line_hash, first, length, sketches) for each distinct line; first is its first place in texts.
 
-    Nearly equal lines are about as long as each other, so keys hold for lengths up
-    to a doubling. A line whose longer partners may be beyond it has keys for both.
-    agree: the last eight bits of each minimum, eight minima to a number.
+    A line has a second sketch when lines that are nearly equal, but longer, have longer n-grams.
     """
     length = F.length("line")
-    reach = F.sequence(_doublings(length), _doublings(length / similarity))
-    sized = lines.select("line_hash", "line", length.alias("length"), F.explode(F.array_distinct(F.transform(reach, _size))).alias("size"))
-    around = F.repeat(F.lit(" "), F.col("size") - 1)
-    every = F.regexp_extract_all(F.concat(around, "line", around), F.concat(F.lit("(?=(.{"), "size", F.lit("}))")), F.lit(1))
-    grams = sized.select("line_hash", "length", "size", F.explode(every).alias("gram"))
-    hashes = grams.select("line_hash", "length", "size", F.shiftrightunsigned(F.xxhash64("gram"), 32).alias("hash"))
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(x).cast("long"))).alias(f"m{i}") for i, x in enumerate(_ORDERS)]
-    minima = hashes.groupBy("line_hash", "length", "size").agg(*least)
-
-    agree = []
-    for i in range(0, MINIMA, 8):
-        packed = F.lit(0).cast("long")
-        for k in range(i, i + 8):
-            packed = F.shiftleft(packed, 8).bitwiseOR(F.col(f"m{k}").bitwiseAND(255))
-        agree.append(packed.alias(f"a{i // 8}"))
-    bands = F.array(*[F.xxhash64(F.lit(i), *[f"m{k}" for k in range(i, i + BAND)]) for i in range(0, MINIMA, BAND)])
-    found = saved(minima.select("line_hash", "length", "size", F.struct(*agree).alias("agree"), bands.alias("bands")), "line_bands")
-    reach = F.sequence(_doublings(F.col("length")), _doublings(F.col("length") / similarity))
-    placed = found.withColumn("doublings", F.explode(reach)).where(_size(F.col("doublings")) == F.col("size"))
-    return placed.select("line_hash", "length", "agree", "doublings", F.explode("bands").alias("band")).select(
-        "line_hash", "length", "agree", F.xxhash64("doublings", "band").alias("key")
-    )
-
-
-def _may_be_near(a: str, b: str, similarity: float) -> Column:
-    """Whether two lines, whose columns begin with a and b, are close in length and agree in enough minima."""
-    other = F.lit(0)
-    for i in range(MINIMA // 8):
-        x = F.col(f"{a}agree.a{i}").bitwiseXOR(F.col(f"{b}agree.a{i}"))
-        for step, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, step)).bitwiseAND(mask)
-        other = other + F.bit_count(x)
-    short, long = F.least(f"{a}length", f"{b}length"), F.greatest(f"{a}length", f"{b}length")
-    return (short >= similarity * long - 1e-9) & (other <= MINIMA - LEAST_AGREEING)
-
-
-def similar_links(pairs: DataFrame, texts: DataFrame, where: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of lines with at least that edit similarity: 1 - distance / length of the longer line.
-
-    where: (line_hash, first), a place in texts for each line.
-    """
-    nodes = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
-    # Stored, so that Spark knows its size and sends the texts to other tasks only when it is large.
-    nodes = saved(nodes.join(where, "line_hash").select("line_hash", "first.*"), "lines_to_compare").alias("nodes")
+    own, longer = _ngram(length), _ngram(length / similarity)
+    second = F.when(own != longer, _sketch(F.col("line"), longer))
+    sketches = F.struct(own.alias("n"), _sketch(F.col("line"), own).alias("own"), longer.alias("m"), second.alias("longer"))
+    place = F.struct("doc_id", "text_hash", "line_no")
+    rows = texts.select("line_hash", F.struct(place.alias("first"), length.alias("length"), sketches.alias("sketches")).alias("row"))
+    return rows.groupBy("line_hash").agg(F.min("row").alias("row")).select(F.monotonically_increasing_id().alias("id"), "line_hash", "row.*")
+
+
+def line_keys(lines: DataFrame) -> DataFrame:
+    """(key, id, length) for every key of the lines."""
+
+    def keys(sketch: str, ngram: str) -> Column:
+        values = F.col(f"sketches.{sketch}")
+        pairs = F.arrays_zip(F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(1))).alias("a"), F.slice(values, 2, KEYS).alias("b"))
+        return F.transform(pairs, lambda pair: F.xxhash64(F.col(f"sketches.{ngram}"), pair["a"], pair["b"]))
+
+    both = F.concat(keys("own", "n"), F.coalesce(keys("longer", "m"), F.array().cast("array<bigint>")))
+    return lines.select("id", "length", F.explode(both).alias("key"))
+
+
+def _alike_in_length(a: str, b: str, similarity: float) -> Column:
+    return F.least(a, b) >= similarity * F.greatest(a, b) - 1e-9
+
+
+def similar_links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of ids with at least that edit similarity: 1 - distance / length of the longer line."""
+    nodes = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # Stored, so that Spark knows its size and sends the places to other tasks only when there are few.
+    nodes = saved(distinct.select("id", "first").join(nodes, "id").select("id", "first.*"), "lines_to_compare").alias("nodes")
     place = texts.doc_id.eqNullSafe(F.col("nodes.doc_id")) & (texts.text_hash == F.col("nodes.text_hash")) & (texts.line_no == F.col("nodes.line_no"))
-    lines = texts.drop("line_hash").join(nodes, place).groupBy("line_hash").agg(F.first("line").alias("line"))
+    lines = texts.join(nodes, place).groupBy("id").agg(F.first("line").alias("line"))
     lines = saved(lines, "lines_compared")
     both = pairs.join(lines.toDF("a", "a_line"), "a").join(lines.toDF("b", "b_line"), "b")
     most = F.floor((1 - similarity) * F.greatest(F.length("a_line"), F.length("b_line")) + 1e-9).cast("int")
@@ -120,39 +116,35 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Lines are numbered from 0. Earlier means a smaller doc_id (null first), then
     text_hash, then line number. Lines repeat when they are equal or have at least
-    that edit similarity; a few pairs with edits all over the line may be missed.
+    that edit similarity; some pairs with edits all over the line may be missed.
     """
-    texts = saved(text_lines(docs).withColumn("line_hash", F.unhex(F.md5("line"))), "text_lines")
-    lines = texts.drop("line")
-    place = F.struct("doc_id", "text_hash", "line_no")
-    distinct = saved(lines.groupBy("line_hash").agg(F.min(place).alias("first")), "distinct_lines")
-
-    keyed = with_bands(texts, similarity)
-    several = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = saved(keyed.join(saved(several, "shared_bands"), "key"), "lines_sharing_bands")
-    ones = shared.groupBy("key").agg(F.min(F.struct("line_hash", "length", "agree")).alias("one")).select("key", "one.*")
-    ones = ones.toDF("key", "one_line_hash", "one_length", "one_agree")
-    firsts = shared.join(ones, "key").where((F.col("line_hash") != F.col("one_line_hash")) & _may_be_near("", "one_", similarity))
-    firsts = saved(firsts.select(F.col("one_line_hash").alias("a"), F.col("line_hash").alias("b")).distinct(), "first_pairs")
+    texts = saved(text_lines(docs).withColumn("line_hash", F.unhex(F.md5("line"))), "text_lines", "zstd")
+    distinct = saved(distinct_lines(texts, similarity), "distinct_lines", "zstd")
+
+    keyed = line_keys(distinct)
+    several = keyed.groupBy("key").agg(F.min("id").alias("one"), F.min_by("length", "id").alias("one_length"), F.count("*").alias("n"))
+    several = saved(several.where("n > 1").drop("n"), "shared_keys")
+    several = F.broadcast(several) if several.count() <= MOST_SENT else several
+    shared = saved(keyed.join(several, "key"), "lines_sharing_keys")
+    firsts = shared.where((F.col("id") != F.col("one")) & _alike_in_length("length", "one_length", similarity))
+    firsts = saved(firsts.select(F.col("one").alias("a"), F.col("id").alias("b")).distinct(), "first_pairs")
     links = saved(similar_links(firsts, texts, distinct, similarity), "line_links")
 
-    groups = connected_components(links).toDF("line_hash", "root")
-    root = F.xxhash64(F.coalesce("root", "line_hash")).alias("root")
-    left = shared.join(groups, "line_hash", "left").select("key", "length", "agree", "line_hash", root)
-    # Only bands with lines of several groups are left. Each pair from two groups has a line outside the band's largest.
+    groups = connected_components(links).toDF("id", "root")
+    left = shared.join(groups, "id", "left").select("key", "length", "id", F.coalesce("root", "id").alias("root"))
+    # Only keys with lines of several groups are left. Each pair from two groups has a line outside the key's largest.
     sizes = left.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
     left = saved(left.join(sizes.where("groups > 1").drop("groups"), "key"), "lines_apart")
-    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("length", "agree", "line_hash", "root", "largest")]) for s in "ab")
-    apart = a.where("a_root != a_largest").join(b, "key").where((F.col("a_root") != F.col("b_root")) & _may_be_near("a_", "b_", similarity))
-    rest = apart.select(F.least("a_line_hash", "b_line_hash").alias("a"), F.greatest("a_line_hash", "b_line_hash").alias("b")).distinct()
-    tried = firsts.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = similar_links(saved(rest.join(tried, ["a", "b"], "left_anti"), "line_pairs"), texts, distinct, similarity)
-
-    roots = connected_components(links.union(more)).toDF("line_hash", "root")
-    placed = distinct.join(roots, "line_hash").select("line_hash", "root", "first")
+    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("length", "id", "root", "largest")]) for s in "ab")
+    apart = a.where("a_root != a_largest").join(b, "key").where((F.col("a_root") != F.col("b_root")) & _alike_in_length("a_length", "b_length", similarity))
+    rest = apart.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
+    more = similar_links(saved(rest.join(firsts, ["a", "b"], "left_anti"), "line_pairs"), texts, distinct, similarity)
+
+    roots = connected_components(links.union(more)).toDF("id", "root")
+    placed = distinct.select("id", "line_hash", "first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     kept = placed.join(placed.groupBy("root").agg(F.min("first").alias("kept")), "root").select("line_hash", "kept")
-    kept = distinct.join(kept, "line_hash", "left").select("line_hash", F.coalesce("kept", "first").alias("kept"))
-    repeated = lines.join(kept, "line_hash").where(~place.eqNullSafe(F.col("kept")))
+    place = F.struct("doc_id", "text_hash", "line_no")
+    repeated = texts.drop("line").join(kept, "line_hash").where(~place.eqNullSafe(F.col("kept")))
     return repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos"))
 
 
@@ -163,9 +155,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, count: str =
     document may end up without any line; its text is then empty. Null texts stay
     null. Rows with the same doc_id and text are one document and treated alike.
     """
-    found = saved(repeated_lines(docs, similarity), "repeated_lines").toDF("_doc_id", "_text_hash", "_line_nos")
-    both = docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_line_nos", i))
-    text = F.when(F.col("_line_nos").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != count]
-    return both.select(*columns, F.when(F.col("_line_nos").isNull(), 0).otherwise(F.size("_line_nos")).cast("long").alias(count))
+    found = saved(repeated_lines(docs, similarity), "repeated_lines")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of theirs has the name of one of found
+    same = F.col("doc.doc_id").eqNullSafe(found.doc_id) & (F.xxhash64("doc.text") == found.text_hash)
+    kept = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("line_nos", i))
+    text = F.when(F.col("line_nos").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    columns = [text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != count]
+    removed = F.when(F.col("line_nos").isNull(), 0).otherwise(F.size("line_nos")).cast("long").alias(count)
+    return rows.join(found, same, "left").select(*columns, removed)

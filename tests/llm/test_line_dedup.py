@@ -60,7 +60,7 @@ def test_matches_a_comparison_of_all_lines(documents):
         lines.append(" ".join(own))
     lines += ["", "  ", "--", "Yes.", "YES!", lines[2].upper() + "!"]
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(1, 9)))) for i in range(40)] + [(40, None), (41, ""), (42, "only here\n\n--\n")]
-    docs = documents([t for _, t in rows]).withColumn("lines_removed", F.lit("x")).withColumn("line_hash", F.lit(1))
+    docs = documents([t for _, t in rows]).withColumn("lines_removed", F.lit("x")).withColumn("line_hash", F.lit(1)).withColumn("_doc_id", F.lit(2)).withColumn("line_nos", F.lit(3))
     got = remove_repeated_lines(docs).collect()
     texts, gone = expected(rows)
     assert {r["doc_id"]: r["text"] for r in got} == texts
