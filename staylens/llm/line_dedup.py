@@ -26,10 +26,12 @@ from staylens.llm.components import connected_components
 
 #: Keys of a line; its sketch has one hash more.
 KEYS = 16
+#: Lines whose sketches have a smaller share in common are not compared: they share a passage, not most of the line.
+LEAST_COMMON = 0.2
 #: Characters of an n-gram, by the least length of a line: an edit changes much of a short line.
-NGRAMS = {0: 2, 16: 3, 32: 6, 128: 10}
-#: Long lines have n-grams enough, so only those that begin with one of these characters count.
-_FIRST = r"[aiou0-9[^\x00-\x7f]]"
+NGRAMS = {0: 2, 16: 3, 32: 6, 128: 9}
+#: Long lines have n-grams enough, so only those count that follow a, i, o, u, a digit or a character outside ASCII.
+_BEFORE = "[^ bcdefghjklmnpqrstvwxyz]"
 #: Keys shared by several lines are sent to all tasks up to this number (some 100 MB), else joined by a shuffle.
 MOST_SENT = 2_000_000
 
@@ -61,10 +63,10 @@ def _sketch(line: Column, ngram: Column) -> Column:
     """The smallest hashes of the line's n-grams, in ascending order."""
     around = F.repeat(F.lit(" "), ngram - 1)
     padded = F.concat(around, line, around)
-    rest = F.concat((ngram - 1).cast("string"), F.lit("}))"))
-    every = F.regexp_extract_all(padded, F.concat(F.lit("(?=(..{"), rest), F.lit(1))
-    some = F.regexp_extract_all(padded, F.concat(F.lit(f"(?=({_FIRST}.{{"), rest), F.lit(1))
-    grams = F.when(ngram < max(NGRAMS.values()), every).otherwise(F.coalesce(F.nullif(some, F.array().cast("array<string>")), every))
+    ahead = F.concat(F.lit("(?=(.{"), ngram.cast("string"), F.lit("}))"))
+    every = F.regexp_extract_all(padded, ahead, F.lit(1))
+    some = F.regexp_extract_all(padded, F.concat(F.lit(_BEFORE), ahead), F.lit(1))
+    grams = F.when(ngram < NGRAMS[max(NGRAMS)], every).otherwise(F.coalesce(F.nullif(some, F.array().cast("array<string>")), every))
     return F.slice(F.array_sort(F.array_distinct(F.transform(grams, lambda gram: F.hash(gram)))), 1, KEYS + 1)
 
 
@@ -83,19 +85,18 @@ def distinct_lines(texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def line_keys(lines: DataFrame) -> DataFrame:
-    """(key, id, length) for every key of the lines."""
+    """(key, id, length, sketch) for every key of the lines."""
+    both = F.array(*[F.struct(F.col(f"sketches.{n}").alias("n"), F.col(f"sketches.{sketch}").alias("sketch")) for n, sketch in (("n", "own"), ("m", "longer"))])
+    rows = lines.select("id", "length", F.inline(both)).where("sketch is not null")
+    pairs = F.arrays_zip(F.slice("sketch", 1, F.greatest(F.size("sketch") - 1, F.lit(1))).alias("a"), F.slice("sketch", 2, KEYS).alias("b"))
+    return rows.select("id", "length", "sketch", F.explode(F.transform(pairs, lambda pair: F.xxhash64("n", pair["a"], pair["b"]))).alias("key"))
 
-    def keys(sketch: str, ngram: str) -> Column:
-        values = F.col(f"sketches.{sketch}")
-        pairs = F.arrays_zip(F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(1))).alias("a"), F.slice(values, 2, KEYS).alias("b"))
-        return F.transform(pairs, lambda pair: F.xxhash64(F.col(f"sketches.{ngram}"), pair["a"], pair["b"]))
 
-    both = F.concat(keys("own", "n"), F.coalesce(keys("longer", "m"), F.array().cast("array<bigint>")))
-    return lines.select("id", "length", F.explode(both).alias("key"))
-
-
-def _alike_in_length(a: str, b: str, similarity: float) -> Column:
-    return F.least(a, b) >= similarity * F.greatest(a, b) - 1e-9
+def _may_be_near(a: str, b: str, similarity: float) -> Column:
+    """Whether two lines, whose columns begin with a and b, are alike in length and sketch."""
+    short, long = F.least(f"{a}length", f"{b}length"), F.greatest(f"{a}length", f"{b}length")
+    common = F.size(F.array_intersect(f"{a}sketch", f"{b}sketch"))
+    return (short >= similarity * long - 1e-9) & (common >= LEAST_COMMON * F.least(F.size(f"{a}sketch"), F.size(f"{b}sketch")))
 
 
 def similar_links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
@@ -122,21 +123,22 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     distinct = saved(distinct_lines(texts, similarity), "distinct_lines", "zstd")
 
     keyed = line_keys(distinct)
-    several = keyed.groupBy("key").agg(F.min("id").alias("one"), F.min_by("length", "id").alias("one_length"), F.count("*").alias("n"))
+    several = keyed.groupBy("key").agg(F.count("*").alias("n"))
     several = saved(several.where("n > 1").drop("n"), "shared_keys")
     several = F.broadcast(several) if several.count() <= MOST_SENT else several
-    shared = saved(keyed.join(several, "key"), "lines_sharing_keys")
-    firsts = shared.where((F.col("id") != F.col("one")) & _alike_in_length("length", "one_length", similarity))
-    firsts = saved(firsts.select(F.col("one").alias("a"), F.col("id").alias("b")).distinct(), "first_pairs")
+    shared = saved(keyed.join(several, "key"), "lines_sharing_keys", "zstd")
+    ones = shared.groupBy("key").agg(F.min(F.struct("id", "length", "sketch")).alias("one")).select("key", "one.*")
+    firsts = shared.join(ones.toDF("key", "one_id", "one_length", "one_sketch"), "key").where((F.col("id") != F.col("one_id")) & _may_be_near("", "one_", similarity))
+    firsts = saved(firsts.select(F.col("one_id").alias("a"), F.col("id").alias("b")).distinct(), "first_pairs")
     links = saved(similar_links(firsts, texts, distinct, similarity), "line_links")
 
     groups = connected_components(links).toDF("id", "root")
-    left = shared.join(groups, "id", "left").select("key", "length", "id", F.coalesce("root", "id").alias("root"))
+    left = shared.join(groups, "id", "left").select("key", "length", "sketch", "id", F.coalesce("root", "id").alias("root"))
     # Only keys with lines of several groups are left. Each pair from two groups has a line outside the key's largest.
     sizes = left.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
-    left = saved(left.join(sizes.where("groups > 1").drop("groups"), "key"), "lines_apart")
-    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("length", "id", "root", "largest")]) for s in "ab")
-    apart = a.where("a_root != a_largest").join(b, "key").where((F.col("a_root") != F.col("b_root")) & _alike_in_length("a_length", "b_length", similarity))
+    left = saved(left.join(sizes.where("groups > 1").drop("groups"), "key"), "lines_apart", "zstd")
+    a, b = (left.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("length", "sketch", "id", "root", "largest")]) for s in "ab")
+    apart = a.where("a_root != a_largest").join(b, "key").where((F.col("a_root") != F.col("b_root")) & _may_be_near("a_", "b_", similarity))
     rest = apart.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
     more = similar_links(saved(rest.join(firsts, ["a", "b"], "left_anti"), "line_pairs"), texts, distinct, similarity)
 
