@@ -18,6 +18,8 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ LEAST_COMMON = 0.2
 NGRAMS = {0: 2, 16: 3, 32: 6, 128: 9}
 #: Long lines have n-grams enough, so only those count that follow a, i, o, u, a digit or a character outside ASCII.
 _BEFORE = "[^ bcdefghjklmnpqrstvwxyz]"
+#: Lines with fewer characters are compared whole; longer ones first lose the words that both begin and end with.
+WHOLE = 64
 #: Keys shared by several lines are sent to all tasks up to this number (some 100 MB), else joined by a shuffle.
 MOST_SENT = 2_000_000
 
@@ -99,6 +103,37 @@ def _may_be_near(a: str, b: str, similarity: float) -> Column:
     return (short >= similarity * long - 1e-9) & (common >= LEAST_COMMON * F.least(F.size(f"{a}sketch"), F.size(f"{b}sketch")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def edits_within(a: Column, b: Column, most: Column) -> Column:
+    """Whether at most `most` edits of a character turn line a into line b.
+
+    The words that both begin and end with don't count, so most copies with a changed
+    word need little work. If the words between are as many in both lines, their own
+    edits may already be few enough. Only then are the parts between compared whole.
+    """
+
+    def other(x: Column, y: Column) -> Column:  # the first place where two lists differ
+        return F.array_position(F.zip_with(x, y, lambda v, w: ~v.eqNullSafe(w)), True).cast("int")
+
+    def turned(lines: Column) -> Column:  # the words from the first other one on, last word first
+        since = lambda at: F.struct(*[F.reverse(F.slice(lines[x], at, F.size(lines[x]) + 1)).alias(x) for x in "ab"])
+        return _let(other(lines["a"], lines["b"]), since)
+
+    def few(parts: Column) -> Column:
+        edits = F.zip_with(parts["a"], parts["b"], lambda v, w: F.when(v == w, 0).otherwise(F.levenshtein(v, w)))
+        by_word = (F.size(parts["a"]) == F.size(parts["b"])) & (F.aggregate(edits, F.lit(0), lambda n, m: n + m) <= most)
+        whole = [F.array_join(F.concat(parts[x], F.array(F.lit(""))), " ") for x in "ab"]  # each word with its space
+        return F.when(by_word, True).otherwise(F.call_function("levenshtein", *whole, most) >= 0)
+
+    words = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
+    short = F.greatest(F.length(a), F.length(b)) < WHOLE
+    return F.when(short, F.call_function("levenshtein", a, b, most) >= 0).when(a == b, True).otherwise(_let(_let(_let(words, turned), turned), few))
+
+
 def similar_links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of ids with at least that edit similarity: 1 - distance / length of the longer line."""
     nodes = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -109,7 +144,7 @@ def similar_links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, simil
     lines = saved(lines, "lines_compared")
     both = pairs.join(lines.toDF("a", "a_line"), "a").join(lines.toDF("b", "b_line"), "b")
     most = F.floor((1 - similarity) * F.greatest(F.length("a_line"), F.length("b_line")) + 1e-9).cast("int")
-    return both.withColumn("most", most).where("levenshtein(a_line, b_line, most) >= 0").select("a", "b")
+    return both.where(edits_within(F.col("a_line"), F.col("b_line"), most)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.line_dedup import remove_repeated_lines
+from staylens.llm.line_dedup import edits_within, remove_repeated_lines
 
 
 def distance(a, b):
@@ -67,6 +67,22 @@ def test_matches_a_comparison_of_all_lines(documents):
     assert sum(r["lines_removed"] for r in got) == len(gone) and len(got) == len(rows)
 
 
+def test_edits_are_counted_whatever_the_lines_have_in_common(spark):
+    rng = random.Random(3)
+    pick = lambda: rng.choice(["a", "bb", "abc", "cab", "\u00e9t\u00e9", "\u4eca\u5929"])
+    rows = [("", "", 0), ("a", "", 1), ("x " * 40 + "x", "x " * 39 + "x", 1), ("x " * 40 + "x", "x " * 39 + "x", 2)]
+    for _ in range(400):
+        a = [pick() for _ in range(rng.choice([2, 6, 30]))]
+        b = list(a)
+        for _ in range(rng.randrange(4)):
+            at, words = rng.randrange(len(b) + 1), rng.choice([[], [pick()], [pick(), pick()]])
+            b[at : at + rng.randrange(2)] = words
+        rows.append((" ".join(a), " ".join(b), rng.randrange(9)))
+    got = spark.createDataFrame(rows, "a string, b string, most int").withColumn("near", edits_within(F.col("a"), F.col("b"), F.col("most")))
+    for r in got.collect():
+        assert r["near"] == (distance(r["a"], r["b"]) <= r["most"]), r
+
+
 @pytest.mark.parametrize("texts", [[], [None, None], ["", "\n\n"], ["same line of five words\nsame line of five words"] * 2])
 def test_odd_tables(documents, texts):
     rows = list(enumerate(texts))
