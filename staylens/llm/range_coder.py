@@ -8,7 +8,7 @@ context's prediction has held. A range coder then spends about -log2(p) bits on
 an id of probability p.
 
 Each block starts with fresh statistics and can be read by itself. It begins
-with its number of ids, their checksum and the ids that occur in it. Many blocks
+with its number of ids, checksums and the ids that occur in it. Many blocks
 are coded side by side, one id of each at a time, so that numpy has long arrays
 to work on.
 """
@@ -20,7 +20,7 @@ import zlib
 
 import numpy as np
 
-_HEADER = struct.Struct("<4I")  # ids, their CRC-32, distinct ids, bytes of the list of distinct ids
+_HEADER = struct.Struct("<5I")  # ids, their CRC-32, distinct ids, bytes of the list of distinct ids, CRC-32 of these four
 #: Order 0 shares out 2**16 places, the mixture 2**8 times as many.
 _PLACES, _SHARES = 16, 8
 _SEEN = 32  # weight of an occurrence in order 0, against 1 for an id not seen yet
@@ -127,6 +127,17 @@ def _settled(low: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.flatnonzero(ready)
 
 
+def _header(*numbers: int) -> bytes:
+    return _HEADER.pack(*numbers, zlib.crc32(struct.pack("<4I", *numbers)))
+
+
+def _read_header(block: bytes) -> tuple[int, ...]:
+    """The header's numbers, checked before anything is done as often as they say."""
+    if len(block) < _HEADER.size or _header(*(numbers := _HEADER.unpack_from(block)[:4])) != block[: _HEADER.size]:
+        raise ValueError("a block's header is damaged")
+    return numbers
+
+
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     """Each block of ids (unsigned 32-bit numbers, at least one) as bytes."""
     if not blocks:
@@ -162,7 +173,7 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     for k, i in enumerate(order):
         listed = zlib.compress(np.diff(known[k].astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes())
         crc = zlib.crc32(np.asarray(blocks[i], "<u4").tobytes())
-        found[i] = _HEADER.pack(lengths[k], crc, len(known[k]), len(listed)) + listed + out[k, : written[k]].astype("<u4").tobytes()
+        found[i] = _header(int(lengths[k]), crc, len(known[k]), len(listed)) + listed + out[k, : written[k]].astype("<u4").tobytes()
     return found
 
 
@@ -170,17 +181,19 @@ def decode_blocks(blocks: list[bytes]) -> list[np.ndarray]:
     """The ids of each block; raises ValueError if a block is damaged."""
     if not blocks:
         return []
-    heads = [_HEADER.unpack_from(b) for b in blocks]
+    heads = [_read_header(b) for b in blocks]
     order = sorted(range(len(blocks)), key=lambda i: -heads[i][0])
     lengths = np.array([heads[i][0] for i in order])
     known, data = [], []
     for i in order:
-        _, _, n, size = heads[i]
+        n, size = heads[i][2:]
         try:
             steps = np.frombuffer(zlib.decompress(blocks[i][_HEADER.size : _HEADER.size + size]), np.uint8).reshape(4, n)
         except (zlib.error, ValueError) as error:
             raise ValueError("a block's list of ids is damaged") from error
         known.append(np.cumsum(np.ascontiguousarray(steps.T).view("<u4").ravel(), dtype=np.uint32))
+        if (len(blocks[i]) - _HEADER.size - size) % 4:
+            raise ValueError("a block is cut off")
         data.append(np.frombuffer(blocks[i][_HEADER.size + size :], "<u4"))
     words = np.zeros((len(order), max(map(len, data)) + 8), np.uint64)
     for row, own in zip(words, data):

@@ -36,9 +36,13 @@ def test_repeated_ids_take_little_room():
 
 def test_damage_is_noticed():
     [good] = encode_blocks([np.arange(1000, dtype=np.uint32) % 77])
-    for at in range(4, len(good) - 8, 7):
+    for at in [*range(20), *range(20, len(good) - 8, 7)]:
+        for bit in (1, 128):
+            with pytest.raises(ValueError):
+                decode_blocks([good[:at] + bytes([good[at] ^ bit]) + good[at + 1 :]])
+    for length in (0, 3, 19, 20, 21, 50, len(good) // 2):
         with pytest.raises(ValueError):
-            decode_blocks([good[:at] + bytes([good[at] ^ 1]) + good[at + 1 :]])
+            decode_blocks([good[:length]])
 
 
 @pytest.mark.parametrize("lanes,block", [(1024, 4096), (2, 5)])
