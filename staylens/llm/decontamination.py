@@ -106,5 +106,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 10,
 def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 5) -> DataFrame:
     """The documents, all columns, that contain no window of an item's words."""
     windows = saved(item_windows(items, window).select("passage").distinct(), "item_windows")
-    found = saved(find_passages(docs, windows, window, shingle).select("doc_id", "text_hash").distinct(), "documents_with_passages").toDF("_doc_id", "_text_hash")
-    return docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")), "left_anti")
+    found = saved(find_passages(docs, windows, window, shingle).select("doc_id", "text_hash").distinct(), "documents_with_passages")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of theirs has the name of one of found
+    same = F.col("doc.doc_id").eqNullSafe(found.doc_id) & (F.xxhash64("doc.text") == found.text_hash)
+    return rows.join(found, same, "left_anti").select("doc.*")

@@ -182,10 +182,11 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) ->
     """The documents, all columns, with one of each group of near duplicates: the smallest doc_id, null last."""
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     kept = near_groups(docs, shingle, most).groupBy("root").agg(F.min(order).alias("kept"))
-    kept = kept.select(F.col("kept.doc_id").alias("_doc_id"), F.col("kept.text_hash").alias("_text_hash"))
-    rows = docs.join(kept, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs.text) == F.col("_text_hash")))
+    kept = kept.select("kept.doc_id", "kept.text_hash")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("own"))
+    same = lambda other: F.col("own.doc_id").eqNullSafe(other.doc_id) & (F.col("own.text_hash") == other.text_hash)
+    rows = rows.join(kept, same(kept), "left_semi")
     # A row that occurs several times is still there as often.
-    again = saved(docs.groupBy("doc_id", F.xxhash64("text").alias("_hash")).count().where("count > 1").select(F.col("doc_id").alias("_id"), "_hash"), "repeated_rows")
-    same = F.col("_doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    once = rows.join(again, same, "left_semi").dropDuplicates(["_doc_id", "_text_hash"])
-    return rows.join(again, same, "left_anti").unionByName(once).select(docs.columns)
+    again = saved(docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).count().where("count > 1").drop("count"), "repeated_rows")
+    once = rows.join(again, same(again), "left_semi").dropDuplicates(["own"])
+    return rows.join(again, same(again), "left_anti").unionByName(once).select("doc.*")

@@ -7,9 +7,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.llm import decontamination
-from staylens.llm.decontamination import contaminated_documents
+from staylens.llm.decontamination import contaminated_documents, without_passages
 
 
 def words(text):
@@ -60,3 +61,13 @@ def test_nothing_to_find(spark, documents):
     compare(spark, documents, ["a b", None], [])
     compare(spark, documents, ["a b", None], [(1, None)])
     assert contaminated_documents(documents([]), spark.createDataFrame([(1, "a")], "item_id long, text string")).count() == 0
+
+
+def test_documents_without_passages_keep_all_columns(spark, documents):
+    passage = "one two three four five six seven eight nine ten"
+    docs = documents(["clean", None, f"a {passage} b", "clean"], ids=[1, None, 3, 1])
+    for name in ("_doc_id", "_text_hash", "text_hash", "doc", "passage"):
+        docs = docs.withColumn(name, F.lit(name))
+    got = without_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, docs.where("doc_id is null or doc_id = 1").collect()), key=str)

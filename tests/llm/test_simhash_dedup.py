@@ -8,10 +8,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from staylens.llm import simhash_dedup
 from staylens.llm.components import connected_components
-from staylens.llm.simhash_dedup import fingerprint, link, near_duplicates, near_links
+from staylens.llm.simhash_dedup import fingerprint, link, near_duplicates, near_links, without_near_duplicates
 
 
 def groups(items, near):
@@ -107,3 +108,12 @@ def test_near_duplicates(documents):
     assert {r["doc_id"]: r["component_id"] for r in got if r["doc_id"]} == groups(list(marks), near)
     assert {r["doc_id"]: r["fingerprint"] for r in got if r["doc_id"]} == {i: f"{m:016x}" for i, m in marks.items()}
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_one_document_of_each_group_stays_with_all_columns(documents):
+    docs = documents(["some text here", None, "some text here", "quite another one", "", "quite another one"], ids=[2, 5, 1, 7, None, 7])
+    for name in ("_doc_id", "_text_hash", "text_hash", "root", "kept", "doc", "own"):
+        docs = docs.withColumn(name, F.lit(name))
+    got = without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"], r["own"]) for r in got.collect()) == [(1, "some text here", "own"), (5, None, "own"), (7, "quite another one", "own")]
