@@ -129,3 +129,10 @@ def test_estimated_hosts_are_exact_while_few(spark):
         hosts = spark.range(n).selectExpr("cast(id as string) host_id").unionByName(spark.createDataFrame([("",), (None,), ("",)], "host_id string"))
         got = approximate.approx_distinct_hosts(hosts).first()[0]
         assert got == n if n <= 1000 else abs(got - n) < 0.05 * n
+
+
+def test_approximate_medians_of_small_groups_are_values_of_the_group(spark):
+    rows = [("t", "9"), ("t", "1"), ("T", "3"), ("f", "4"), ("f", "2"), ("f", "x"), (None, "7"), (None, None)]  # made up
+    listings = spark.createDataFrame(rows, "host_is_superhost string, number_of_reviews string")
+    got = approximate.approx_median_reviews_by_host_category(listings).collect()
+    assert [tuple(r) for r in got] == [("inconnu", 1, 7.0), ("non_superhost", 2, 2.0), ("superhost", 3, 3.0)]
