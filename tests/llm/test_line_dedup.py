@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.line_dedup import edits_within, remove_repeated_lines
+from staylens.llm.line_dedup import distinct_lines, edits_within, line_keys, remove_repeated_lines, shared_keys, text_lines
 
 
 def distance(a, b):
@@ -106,3 +106,14 @@ def test_words_that_differ_in_a_vowel_sign_are_not_equal(documents):
 ])
 def test_short_lines_and_lines_without_spaces(documents, line, near, other):
     assert sorted(r["text"] for r in remove_repeated_lines(documents([line, near, other])).collect()) == sorted(["", line, other])
+
+
+def test_only_numbers_are_shuffled_to_find_lines_that_share_keys(documents):
+    texts = text_lines(documents(["one line of words", "one line of words now", "something else"])).withColumn("line_hash", F.md5("line"))
+    lines = distinct_lines(texts, 0.8).localCheckpoint()
+    found = shared_keys(lines)
+    assert {kind for _, kind in found.dtypes} == {"bigint", "int"}
+    ids = {}
+    for r in line_keys(lines).collect():
+        ids.setdefault(r["key"], []).append(r["id"])
+    assert sorted((r["key"], r["id"], r["one"]) for r in found.collect()) == sorted((k, i, min(v)) for k, v in ids.items() if len(set(v)) > 1 for i in v)
