@@ -85,15 +85,15 @@ def latest_source_rows(listings: DataFrame, keep_order: bool = False) -> DataFra
 
     A grouped max over (source_file, record_no, row) keeps this a partial
     aggregation: a key repeated many times is reduced on each partition
-    before the shuffle.
+    before the shuffle. Digests are computed after it, by many tasks and only for the rows that are kept.
     """
-    hashed = with_payload_hash(calendar_snapshots(listings, keep_order=True))
-    payload = [c for c in STORE_COLUMNS if c not in SNAPSHOT_KEY]
+    rows = calendar_snapshots(listings, keep_order=True)
+    payload = [c for c in SNAPSHOT_COLUMNS if c not in SNAPSHOT_KEY]
     latest = F.max(F.struct(*INPUT_ORDER, *payload)).alias("_latest")
-    kept = [*payload, *INPUT_ORDER] if keep_order else payload
-    return hashed.groupBy(*SNAPSHOT_KEY).agg(latest).select(
-        *SNAPSHOT_KEY, *[F.col(f"_latest.{c}").alias(c) for c in kept]
+    kept = rows.groupBy(*SNAPSHOT_KEY).agg(latest).select(
+        *SNAPSHOT_KEY, *[F.col(f"_latest.{c}").alias(c) for c in (*payload, *INPUT_ORDER)]
     )
+    return with_payload_hash(kept).select(*STORE_COLUMNS, *(INPUT_ORDER if keep_order else ()))
 
 
 def classify_changes(source: DataFrame, store: DataFrame) -> DataFrame:

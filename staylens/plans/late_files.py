@@ -27,7 +27,8 @@ def start_ordered_store(store: VersionedTable, snapshots: DataFrame) -> None:
         places = [F.lit(None).cast(kind).alias(c) for c, kind in zip(INPUT_ORDER, ("string", "long"))]
         rows = snapshots.select(*STORE_COLUMNS, *places, F.struct(*PAYLOAD).alias("before_files"))
         months = sorted(r[0] for r in snapshots.select(store_partition()).distinct().collect())
-        store.replace_parts(rows.withColumn(PART, store_partition()), PART, months, {})
+        # A month's rows go to one task, or to several if they are many, however few tasks read the snapshots.
+        store.replace_parts(rows.withColumn(PART, store_partition()).hint("rebalance", PART), PART, months, {})
 
 
 def merge_in_order(listings: DataFrame, store: VersionedTable) -> None:

@@ -137,3 +137,8 @@ def test_only_new_files_count(spark, odd):
     assert market.listings.read().count() == before + 1
     assert [tuple(r)[1:4] for r in market.report().where("mois_scraping = '2031-05-01'").collect()] == [("Loft", 1, 90.0)]
     assert sorted(map(tuple, market.drops().collect())) == [("drop-1", 1, 1), ("drop-2", 1, 0)]
+
+
+def test_digests_are_computed_only_for_the_rows_that_are_kept(sf001, spark):
+    plan = latest_source_rows(tables.listings(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2" in plan.split("Aggregate")[0] and "sha2" not in plan.split("Aggregate", 1)[1]
