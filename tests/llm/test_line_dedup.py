@@ -8,7 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.line_dedup import distinct_lines, edits_within, line_keys, remove_repeated_lines, shared_keys, text_lines
+from staylens.llm import line_dedup
+from staylens.llm.line_dedup import distinct_lines, edits_within, keys_apart, line_keys, remove_repeated_lines, shared_keys, text_lines
 
 
 def distance(a, b):
@@ -67,7 +68,10 @@ def test_matches_a_comparison_of_all_lines(documents):
     assert sum(r["lines_removed"] for r in got) == len(gone) and len(got) == len(rows)
 
 
-def test_edits_are_counted_whatever_the_lines_have_in_common(spark):
+@pytest.mark.parametrize("sizes", [{}, {"WHOLE": 8, "LONG": 8, "PASSAGE": 3, "STEP": 5}])
+def test_edits_are_counted_whatever_the_lines_have_in_common(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(line_dedup, name, size)
     rng = random.Random(3)
     pick = lambda: rng.choice(["a", "bb", "abc", "cab", "\u00e9t\u00e9", "\u4eca\u5929"])
     rows = [("", "", 0), ("a", "", 1), ("x " * 40 + "x", "x " * 39 + "x", 1), ("x " * 40 + "x", "x " * 39 + "x", 2)]
@@ -83,6 +87,23 @@ def test_edits_are_counted_whatever_the_lines_have_in_common(spark):
         assert r["near"] == (distance(r["a"], r["b"]) <= r["most"]), r
 
 
+def test_a_long_changed_copy_is_near_by_its_parts(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(900)]
+    copy = [w for w in words if rng.random() > 0.03]
+    copy[300:300] = ["words", "that", "were", "added"]
+    a, b = " ".join(words), " ".join(copy)
+    row = spark.createDataFrame([(a, b)], "a string, b string").select(line_dedup._edits_by_parts(F.col("a"), F.col("b")).alias("parts"), F.levenshtein("a", "b").alias("whole"))
+    [found] = row.collect()
+    assert found["whole"] <= found["parts"] <= 0.2 * len(a)
+
+
+def test_two_lines_that_share_a_key_are_compared_once(spark):
+    shared = spark.createDataFrame([(1, 3, 10, 1), (2, 3, 10, 1), (1, 3, 11, 1), (4, 3, 11, 1), (5, 3, 11, 1), (6, 3, 11, 1)], "id long, n int, key long, one long")
+    groups = spark.createDataFrame([(4, 4), (6, 4)], "id long, root long")
+    assert sorted(tuple(r) for r in keys_apart(shared, groups).collect()) == [(11, 3, 4, 4, 4), (11, 3, 5, 5, 4), (11, 3, 6, 4, 4)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, None], ["", "\n\n"], ["same line of five words\nsame line of five words"] * 2])
 def test_odd_tables(documents, texts):
     rows = list(enumerate(texts))
