@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import line_dedup
-from staylens.llm.line_dedup import distinct_lines, edits_within, keys_apart, line_keys, remove_repeated_lines, shared_keys, text_lines
+from staylens.llm.line_dedup import distinct_lines, edits_within, keys_apart, line_keys, pairs_apart, remove_repeated_lines, shared_keys, text_lines, with_sketches
 
 
 def distance(a, b):
@@ -138,3 +138,30 @@ def test_only_numbers_are_shuffled_to_find_lines_that_share_keys(documents):
     for r in line_keys(lines).collect():
         ids.setdefault(r["key"], []).append(r["id"])
     assert sorted((r["key"], r["id"], r["one"]) for r in found.collect()) == sorted((k, i, min(v)) for k, v in ids.items() if len(set(v)) > 1 for i in v)
+
+
+def pairs_to_compare(documents, texts):
+    """The pairs of lines from two groups that are compared when no line is linked yet."""
+    lines = distinct_lines(text_lines(documents(texts)).withColumn("line_hash", F.md5("line")), 0.8).localCheckpoint()
+    shared = shared_keys(lines)
+    groups = lines.select("id", F.col("id").alias("root"))
+    return pairs_apart(with_sketches(keys_apart(shared, groups), lines), 0.8)
+
+
+def test_lines_that_only_share_a_passage_are_not_compared(documents):
+    rng = random.Random(6)
+    own = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(3, 9))) for _ in range(12))
+    texts = [f"all rights reserved by us {own()}" for _ in range(60)]  # 1770 pairs
+    assert pairs_to_compare(documents, texts).count() < 60
+
+
+def test_lines_that_share_many_keys_are_paired_once(documents):
+    line = "the ferry leaves the old harbour at seven and comes back before the evening tide"
+    texts = [line.replace("seven", hour) for hour in ("seven", "eight", "nine", "ten", "noon")]
+    found = [tuple(r) for r in pairs_to_compare(documents, texts).collect()]
+    assert len(found) == len(set(found)) and all(a < b for a, b in found) and len(found) <= 10
+
+
+def test_a_line_of_the_same_words_again_and_again_has_keys(documents):
+    texts = ["row your boat " * 12, "row your boat " * 11 + "row your raft ", "sing a song " * 12]
+    assert sorted(r["text"] for r in remove_repeated_lines(documents(texts)).collect()) == sorted(["", texts[0], texts[2]])
